@@ -1,0 +1,50 @@
+"""A Parquet table keyed by PO number that takes upserts, latest update winning.
+
+Only the keys named by a batch are recomputed: untouched rows pass through
+an anti join, and the named keys take the latest of their stored row and the
+batch rows. The merged table is checkpointed before it replaces the stored
+files, so the write never reads the folder it overwrites.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+
+from supplylens.operators.purchasing import PO_COLUMNS, po_current_state
+from supplylens.session import ensure_checkpoint_dir
+from supplylens.sources.schemas import schema_of
+
+
+class KeyedTable:
+    def __init__(self, spark: SparkSession, path: str, key: str = "po_id") -> None:
+        self.spark = spark
+        self.path = path.rstrip("/")
+        self.key = key
+
+    def read(self) -> DataFrame:
+        return self.spark.read.schema(schema_of("purchase_orders")).parquet(self.path)
+
+    def replace(self, rows: DataFrame) -> None:
+        rows.select(*PO_COLUMNS).write.mode("overwrite").parquet(self.path)
+
+    def merged(self, batch: DataFrame) -> DataFrame:
+        """The stored rows with ``batch`` merged in, without writing."""
+        return merge_keyed(self.read(), batch, self.key)
+
+    def merge(self, batch: DataFrame) -> None:
+        ensure_checkpoint_dir(self.spark)
+        self.replace(self.merged(batch).checkpoint(eager=True))
+
+
+def merge_keyed(target: DataFrame, batch: DataFrame, key: str = "po_id") -> DataFrame:
+    """Upsert ``batch`` into ``target`` by key; the row with the later updated_at wins.
+
+    A batch key absent from the target is inserted, a present one is replaced
+    only by a newer row, and target rows the batch does not name stay as they
+    are. Merging the same batch again gives the same rows.
+    """
+    batch = batch.select(*PO_COLUMNS)
+    keys = batch.select(key).distinct()
+    untouched = target.join(keys, key, "left_anti").select(*PO_COLUMNS)
+    touched = target.join(keys, key, "left_semi").select(*PO_COLUMNS).unionByName(batch)
+    return untouched.unionByName(po_current_state(touched))
