@@ -380,3 +380,85 @@ def status_value_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
 # The view selects exactly the scorecard rows.
 VENDOR_PERFORMANCE_VIEW_SQL = ven.VENDOR_SCORECARD_SQL
 LOAD_SUPPLY_TABLES_SQL = TABLE_PROFILE_SQL
+
+
+# Streaming: each job runs its stream over the table files until all are
+# processed, then returns the result table or alert sink as it stands.
+
+
+def _stream_spec(spark: SparkSession, tables_dir: str, name: str):
+    from supplylens.streaming.jobs import StreamSpec
+
+    root = work_dir(spark, name)
+    return StreamSpec(source_dir=tables_dir, output_path=f"{root}/out", checkpoint=f"{root}/checkpoint")
+
+
+def _finish(query) -> None:
+    query.awaitTermination()
+    if query.exception() is not None:
+        raise query.exception()
+
+
+def streaming_vendor_scorecard(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from supplylens.streaming import jobs as st
+
+    spec = _stream_spec(spark, tables_dir, "streaming_vendor_scorecard")
+    _finish(st.vendor_scorecard_stream(spark, spec, load_table(spark, tables_dir, "vendor_profiles")))
+    return spark.read.parquet(spec.output_path)
+
+
+def streaming_late_order_alerts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from supplylens.streaming import jobs as st
+
+    t = _t(spark, tables_dir)
+    spec = _stream_spec(spark, tables_dir, "streaming_late_order_alerts")
+    _finish(st.late_order_alerts(spark, spec, t.products, t.vendor_profiles))
+    return spark.read.parquet(spec.output_path)
+
+
+def streaming_fill_rate(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from supplylens.streaming import jobs as st
+
+    spec = _stream_spec(spark, tables_dir, "streaming_fill_rate")
+    _finish(st.fill_rate_stream(spark, spec, load_table(spark, tables_dir, "products")))
+    return spark.read.parquet(spec.output_path)
+
+
+def streaming_backorder_alerts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from supplylens.streaming import jobs as st
+
+    spec = _stream_spec(spark, tables_dir, "streaming_backorder_alerts")
+    _finish(st.backorder_alerts(spark, spec, load_table(spark, tables_dir, "products")))
+    return spark.read.parquet(spec.output_path)
+
+
+def streaming_po_current_state(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from supplylens.streaming import jobs as st
+
+    spec = _stream_spec(spark, tables_dir, "streaming_po_current_state")
+    _finish(st.po_current_state_stream(spark, spec))
+    return st.read_po_state(spark, spec.output_path)
+
+
+def daily_order_volume_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from supplylens.streaming import jobs as st
+
+    spec = _stream_spec(spark, tables_dir, "daily_order_volume_stream")
+    _finish(st.daily_order_volume_stream(spark, spec))
+    return spark.read.parquet(spec.output_path)
+
+
+def streaming_stock_alerts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from supplylens.streaming import jobs as st
+
+    spec = _stream_spec(spark, tables_dir, "streaming_stock_alerts")
+    _finish(st.stock_alerts(spark, spec, load_table(spark, tables_dir, "products")))
+    return spark.read.parquet(spec.output_path)
+
+
+def windowed_vendor_on_time_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from supplylens.streaming import jobs as st
+
+    spec = _stream_spec(spark, tables_dir, "windowed_vendor_on_time_stream")
+    _finish(st.weekly_vendor_on_time_stream(spark, spec))
+    return spark.read.parquet(spec.output_path)

@@ -1,19 +1,28 @@
-"""A Parquet table keyed by PO number that takes upserts, latest update winning.
+"""A versioned Parquet table keyed by PO number that takes upserts, latest update winning.
 
-Only the keys named by a batch are recomputed: untouched rows pass through
-an anti join, and the named keys take the latest of their stored row and the
-batch rows. The merged table is checkpointed before it replaces the stored
-files, so the write never reads the folder it overwrites.
+Every merge writes a complete new version into its own folder and then
+appends the version number to a small commit log. Readers take the highest
+committed version, so a job that dies half way leaves the previous version
+intact, and replaying a merge rewrites only its own version folder. That is
+what makes the streaming upsert exactly-once: micro-batch ``n`` always builds
+version ``n`` from the latest version committed before it.
+
+Only keys named by a batch are recomputed: untouched rows pass through an
+anti join, and the named keys take the latest of their stored row and the
+batch rows.
 """
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from supplylens.operators.purchasing import PO_COLUMNS, po_current_state
-from supplylens.session import ensure_checkpoint_dir
 from supplylens.sources.schemas import schema_of
 
+_LOG_SCHEMA = "version long"
+
 
 class KeyedTable:
     def __init__(self, spark: SparkSession, path: str, key: str = "po_id") -> None:
@@ -21,19 +30,50 @@ class KeyedTable:
         self.path = path.rstrip("/")
         self.key = key
 
-    def read(self) -> DataFrame:
-        return self.spark.read.schema(schema_of("purchase_orders")).parquet(self.path)
+    def _version_path(self, version: int) -> str:
+        return f"{self.path}/v{version:012d}"
+
+    def _log(self) -> DataFrame:
+        return self.spark.read.schema(_LOG_SCHEMA).parquet(f"{self.path}/_commits")
+
+    def latest_version(self, before: int | None = None) -> int | None:
+        """The highest committed version, optionally only among those below ``before``."""
+        try:
+            log = self._log()
+            if before is not None:
+                log = log.where(F.col("version") < before)
+            return log.agg(F.max("version")).first()[0]
+        except AnalysisException as exc:
+            if exc.getCondition() == "PATH_NOT_FOUND":  # nothing committed yet
+                return None
+            raise
+
+    def read(self, version: int | None = None) -> DataFrame:
+        version = self.latest_version() if version is None else version
+        if version is None:
+            return self.spark.createDataFrame([], schema_of("purchase_orders"))
+        return self.spark.read.schema(schema_of("purchase_orders")).parquet(self._version_path(version))
 
-    def replace(self, rows: DataFrame) -> None:
-        rows.select(*PO_COLUMNS).write.mode("overwrite").parquet(self.path)
+    def commit(self, rows: DataFrame, version: int) -> None:
+        rows.select(*PO_COLUMNS).write.mode("overwrite").parquet(self._version_path(version))
+        self.spark.createDataFrame([(version,)], _LOG_SCHEMA).write.mode("append").parquet(f"{self.path}/_commits")
 
-    def merged(self, batch: DataFrame) -> DataFrame:
-        """The stored rows with ``batch`` merged in, without writing."""
-        return merge_keyed(self.read(), batch, self.key)
+    def replace(self, rows: DataFrame) -> int:
+        version = (self.latest_version() or 0) + 1
+        self.commit(rows, version)
+        return version
 
-    def merge(self, batch: DataFrame) -> None:
-        ensure_checkpoint_dir(self.spark)
-        self.replace(self.merged(batch).checkpoint(eager=True))
+    def merge(self, batch: DataFrame, version: int | None = None) -> int:
+        """Merge ``batch`` as ``version`` (default: the next one) on top of the version before it."""
+        if version is None:
+            version = (self.latest_version() or 0) + 1
+        base = self.latest_version(before=version)
+        if base is None:
+            target = self.spark.createDataFrame([], schema_of("purchase_orders"))
+        else:
+            target = self.read(base)
+        self.commit(merge_keyed(target, batch, self.key), version)
+        return version
 
 
 def merge_keyed(target: DataFrame, batch: DataFrame, key: str = "po_id") -> DataFrame:
