@@ -462,3 +462,61 @@ def windowed_vendor_on_time_stream(spark: SparkSession, tables_dir: str) -> Data
     spec = _stream_spec(spark, tables_dir, "windowed_vendor_on_time_stream")
     _finish(st.weekly_vendor_on_time_stream(spark, spec))
     return spark.read.parquet(spec.output_path)
+
+
+# Approximate summaries
+
+
+def approx_days_late_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from supplylens.operators.approx import days_late_quantiles
+
+    return days_late_quantiles(load_table(spark, tables_dir, "purchase_orders"))
+
+
+def approx_distinct_products_per_vendor(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from supplylens.operators.approx import distinct_products_per_vendor
+
+    return distinct_products_per_vendor(load_table(spark, tables_dir, "purchase_orders"))
+
+
+def approx_order_value_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from supplylens.operators.approx import order_value_quantiles
+
+    return order_value_quantiles(load_table(spark, tables_dir, "purchase_orders"))
+
+
+def approx_backorder_heavy_hitters(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from supplylens.operators.approx import backorder_heavy_hitters
+
+    return backorder_heavy_hitters(load_table(spark, tables_dir, "customer_orders"))
+
+
+# Learned estimates
+
+
+def late_delivery_classifier(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from supplylens.operators.models import late_delivery_classifier as run
+
+    t = _t(spark, tables_dir)
+    return run(pur.po_current_state(t.purchase_orders), t.products, t.vendor_profiles)
+
+
+def arrival_date_estimate(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from supplylens.operators.models import arrival_date_estimate as run
+
+    return run(pur.po_current_state(load_table(spark, tables_dir, "purchase_orders")))
+
+
+def weekly_demand_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from supplylens.operators.models import weekly_demand_forecast as run
+
+    t = _t(spark, tables_dir)
+    stock = inv.latest_inventory_snapshot(t.inventory)
+    return run(t.customer_orders, t.products, stock)
+
+
+def vendor_segments(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from supplylens.operators.models import vendor_segments as run
+
+    t = _t(spark, tables_dir)
+    return run(t.purchase_orders, t.vendor_profiles)
