@@ -28,21 +28,31 @@ from supplylens.operators.ordering import number_rows
 from supplylens.operators.purchasing import late_orders
 from supplylens.operators.report import report_lines
 from supplylens.operators.vendors import vendor_scorecard
+from supplylens.session import ensure_checkpoint_dir
 from supplylens.settings import DEFAULT_SETTINGS, Settings
 from supplylens.sources.tables import SupplyTables, load_tables
 
 
 @dataclass
 class Analyses:
-    """The four base analyses and everything derived from them, built lazily once."""
+    """The four base analyses and everything derived from them, built lazily once.
+
+    ``persist`` keeps each base analysis in executor memory and disk until
+    ``release``; ``checkpoint`` writes it once to the shared checkpoint folder,
+    which suits a caller that returns lazy DataFrames and cannot release them.
+    """
 
     tables: SupplyTables
     settings: Settings = DEFAULT_SETTINGS
     persist: bool = True
+    checkpoint: bool = False
     _cache: dict[str, DataFrame] = field(default_factory=dict)
 
     def _keep(self, name: str, df: DataFrame) -> DataFrame:
-        if self.persist:
+        if self.checkpoint:
+            ensure_checkpoint_dir(df.sparkSession)
+            df = df.checkpoint(eager=True)
+        elif self.persist:
             df = df.persist(StorageLevel.MEMORY_AND_DISK)
         self._cache[name] = df
         return df
@@ -103,8 +113,9 @@ class Analyses:
         }
 
     def release(self) -> None:
-        for df in self._cache.values():
-            df.unpersist()
+        if self.persist and not self.checkpoint:
+            for df in self._cache.values():
+                df.unpersist()
         self._cache.clear()
 
 

@@ -8,7 +8,7 @@ explicit step (see ``supplylens.operators.quality``).
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -21,18 +21,35 @@ class MissingColumnError(ValueError):
     """A required column is absent from a source table."""
 
 
-@dataclass(frozen=True)
 class SupplyTables:
-    """The five input tables of the weekly run."""
+    """The five input tables of the weekly run.
 
-    products: DataFrame
-    vendor_profiles: DataFrame
-    inventory: DataFrame
-    purchase_orders: DataFrame
-    customer_orders: DataFrame
+    Each table is given either as a DataFrame or as a function that loads
+    it; a loader runs on first use only, so an analysis reads the footers of
+    just the tables it uses.
+    """
+
+    def __init__(self, **tables: DataFrame | Callable[[], DataFrame]) -> None:
+        missing = set(TABLE_NAMES) - set(tables)
+        if missing:
+            raise TypeError(f"missing tables: {sorted(missing)}")
+        self._sources = dict(tables)
+        self._loaded: dict[str, DataFrame] = {}
+
+    def _get(self, name: str) -> DataFrame:
+        if name not in self._loaded:
+            source = self._sources[name]
+            self._loaded[name] = source if isinstance(source, DataFrame) else source()
+        return self._loaded[name]
+
+    products = property(lambda self: self._get("products"))
+    vendor_profiles = property(lambda self: self._get("vendor_profiles"))
+    inventory = property(lambda self: self._get("inventory"))
+    purchase_orders = property(lambda self: self._get("purchase_orders"))
+    customer_orders = property(lambda self: self._get("customer_orders"))
 
     def as_dict(self) -> dict[str, DataFrame]:
-        return {name: getattr(self, name) for name in TABLE_NAMES}
+        return {name: self._get(name) for name in TABLE_NAMES}
 
 
 def _nan_to_null(col: Column) -> Column:
@@ -82,8 +99,12 @@ def load_table(
 def load_tables(
     spark: SparkSession, location: str, fmt: str = "parquet", nan_to_null: bool = True
 ) -> SupplyTables:
-    """Read and conform all five tables found under ``location``."""
-    return SupplyTables(**{t: load_table(spark, location, t, fmt, nan_to_null) for t in TABLE_NAMES})
+    """Conform all five tables found under ``location``; each is read when first used."""
+
+    def loader(table: str) -> Callable[[], DataFrame]:
+        return lambda: load_table(spark, location, table, fmt, nan_to_null)
+
+    return SupplyTables(**{t: loader(t) for t in TABLE_NAMES})
 
 
 def tables_from_catalog(spark: SparkSession, database: str | None = None) -> SupplyTables:
