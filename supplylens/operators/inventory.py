@@ -142,15 +142,12 @@ GROUP BY lower(trim(category))
 def latest_inventory_snapshot(inventory: DataFrame) -> DataFrame:
     """One row per product: the row with the latest counted_at.
 
-    Rows sharing product and counted_at are copies, so the pick is exact. It is
-    an aggregation keyed by product_id, so at most two rows per product meet in
-    one group and no global window is needed.
+    Rows sharing product and counted_at are copies, so the pick is exact. A
+    product has at most a few counts, so the per-product window stays small.
     """
-    cols = [c for c in inventory.columns if c != "product_id"]
-    latest = inventory.groupBy("product_id").agg(
-        F.max_by(F.struct(*cols), F.col("counted_at")).alias("_row")
-    )
-    return latest.select("product_id", *[F.col(f"_row.{c}").alias(c) for c in cols])
+    from supplylens.operators.purchasing import latest_per_key
+
+    return latest_per_key(inventory, "product_id", "counted_at")
 
 
 LATEST_INVENTORY_SNAPSHOT_SQL = """

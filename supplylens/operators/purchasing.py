@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from supplylens.functions.expressions import (
@@ -291,17 +291,24 @@ WHERE status = 'Delivered' AND days_late IS NOT NULL AND expected_delivery IS NO
 """
 
 
+def latest_per_key(df: DataFrame, key: str, version: str) -> DataFrame:
+    """The row with the greatest ``version`` for each ``key``, all columns unchanged.
+
+    A window partitioned by the key and filtered to its first row: one shuffle
+    by key and one sort, and Spark applies the rank limit inside each task
+    before the shuffle. Keys have few versions, so no partition grows large.
+    """
+    w = Window.partitionBy(key).orderBy(F.col(version).desc_nulls_last())
+    return df.withColumn("_rank", F.row_number().over(w)).where(F.col("_rank") == 1).drop("_rank")
+
+
 def po_current_state(purchase_orders: DataFrame) -> DataFrame:
     """The latest version of every PO: the row with the greatest updated_at per po_id.
 
-    Rows sharing po_id and updated_at are copies, so the pick is exact. It is
-    an aggregation keyed by po_id; rows are never merged field by field.
+    Rows sharing po_id and updated_at are copies, so the pick is exact; rows
+    are never merged field by field.
     """
-    cols = [c for c in PO_COLUMNS if c != "po_id"]
-    latest = purchase_orders.groupBy("po_id").agg(
-        F.max_by(F.struct(*cols), F.col("updated_at")).alias("_row")
-    )
-    return latest.select("po_id", *[F.col(f"_row.{c}").alias(c) for c in cols])
+    return latest_per_key(purchase_orders.select(*PO_COLUMNS), "po_id", "updated_at")
 
 
 PO_CURRENT_STATE_SQL = """
