@@ -300,3 +300,52 @@ WHERE risk_level IN ('CRITICAL', 'STOCKOUT RISK')
   AND NOT EXISTS (SELECT 1 FROM purchase_orders o WHERE o.status = 'In Transit' AND o.product_id = r.product_id)
 ORDER BY days_of_supply ASC NULLS FIRST, product_id
 """
+
+
+def reorder_suggestions(risk: DataFrame, purchase_orders: DataFrame, settings: Settings = DEFAULT_SETTINGS) -> DataFrame:
+    """Units to order for each flagged stock row, net of units already in transit.
+
+    The target stock covers ``low_stock_days`` of weekly demand on top of the
+    safety stock, and never less than the reorder point. The suggestion is the
+    gap between that target and stock plus open units, at least 0; it is null
+    when stock or demand is unknown.
+    """
+    flagged = risk.where(F.col("risk_level") != F.lit(OK))
+    joined = flagged.join(_open_po_by_product(purchase_orders), "product_id", "left")
+    open_units = F.coalesce(F.col("open_units"), F.lit(0)).cast("long")
+    cover_units = F.ceil(F.col("weekly_demand_avg") * F.lit(float(settings.low_stock_days)) / 7)
+    target = F.greatest(F.coalesce(F.col("safety_stock"), F.lit(0)) + cover_units, F.col("reorder_point"))
+    target = F.when(F.col("weekly_demand_avg").isNotNull(), target).cast("long")
+    gap = target - F.col("current_stock") - open_units
+    return joined.select(
+        "product_id",
+        "product_name",
+        "risk_level",
+        "current_stock",
+        open_units.alias("open_units"),
+        "weekly_demand_avg",
+        "safety_stock",
+        "reorder_point",
+        target.alias("target_stock"),
+        F.when(gap.isNotNull(), F.greatest(gap, F.lit(0))).cast("long").alias("suggested_units"),
+    )
+
+
+REORDER_SUGGESTIONS_SQL = f"""
+WITH r AS ({INVENTORY_RISK_SQL}),
+o AS (SELECT product_id, CAST(sum(quantity_ordered) AS BIGINT) AS u
+      FROM purchase_orders WHERE status = 'In Transit' GROUP BY product_id),
+t AS (
+  SELECT r.*, coalesce(o.u, 0) AS open_units,
+         CASE WHEN r.weekly_demand_avg IS NOT NULL THEN
+           CAST(greatest(coalesce(r.safety_stock, 0) + CAST(ceil(r.weekly_demand_avg * 21.0 / 7) AS BIGINT),
+                         r.reorder_point) AS BIGINT) END AS target_stock
+  FROM r LEFT JOIN o ON r.product_id = o.product_id
+  WHERE r.risk_level <> 'OK'
+)
+SELECT product_id, product_name, risk_level, current_stock, open_units, weekly_demand_avg, safety_stock,
+       reorder_point, target_stock,
+       CASE WHEN target_stock - current_stock - open_units IS NOT NULL
+            THEN CAST(greatest(target_stock - current_stock - open_units, 0) AS BIGINT) END AS suggested_units
+FROM t
+"""

@@ -520,3 +520,9 @@ def vendor_segments(spark: SparkSession, tables_dir: str) -> DataFrame:
 
     t = _t(spark, tables_dir)
     return run(t.purchase_orders, t.vendor_profiles)
+
+
+def reorder_suggestions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Order quantities for flagged products, net of units in transit."""
+    t = _t(spark, tables_dir)
+    return inv.reorder_suggestions(inv.inventory_risk(t.products, t.inventory, ordered=False), t.purchase_orders)
