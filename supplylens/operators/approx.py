@@ -96,3 +96,14 @@ def backorder_heavy_hitters(customer_orders: DataFrame, share: float = HEAVY_HIT
         .where(F.col("est_backorders") >= F.col("_total") * F.lit(share))
         .select("product_id", "est_backorders")
     )
+
+
+# The heavy hitters are found with exact per-product counts, so their SQL is exact too.
+BACKORDER_HEAVY_HITTERS_SQL = """
+WITH b AS (
+  SELECT product_id, count(*) AS est_backorders FROM customer_orders
+  WHERE fulfillment_status ILIKE '%backorder%' AND product_id IS NOT NULL GROUP BY product_id
+)
+SELECT product_id, est_backorders FROM b
+WHERE est_backorders >= (SELECT sum(est_backorders) FROM b) * 0.005
+"""

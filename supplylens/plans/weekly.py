@@ -193,3 +193,22 @@ def run_weekly_report(
     finally:
         analyses.release()
     return spark.read.parquet(f"{out}/executive_summary")
+
+
+def _reference_sql() -> tuple[str, str]:
+    from supplylens.operators import dashboard as dash
+
+    counts = " UNION ALL ".join(
+        f"SELECT '{name}' AS panel, count(*) AS row_count FROM ({sql}) p"
+        for name, sql in (
+            ("inventory_panel", dash.INVENTORY_PANEL_SQL),
+            ("vendor_panel", dash.VENDOR_PANEL_SQL),
+            ("fill_panel", dash.FILL_PANEL_SQL),
+            ("risk_distribution", dash.RISK_DISTRIBUTION_SQL),
+        )
+    )
+    return dash.EXECUTIVE_SUMMARY_SQL, counts
+
+
+# The weekly run returns the headline figures; the panel refresh returns one count per panel.
+WEEKLY_RUN_SQL, PANEL_COUNTS_SQL = _reference_sql()
