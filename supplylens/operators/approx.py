@@ -85,17 +85,13 @@ def backorder_heavy_hitters(customer_orders: DataFrame, share: float = HEAVY_HIT
     """Products holding at least ``share`` of all backordered order rows, with their counts.
 
     Counts per product are partial aggregates, so the hot product is summed
-    inside each task; the total is a one-row aggregate broadcast to the
-    per-product table.
+    inside each task; the total is a scalar subquery over the per-product
+    table, used as a constant.
     """
     backorders = customer_orders.where(contains_backorder() & F.col("product_id").isNotNull())
     per_product = backorders.groupBy("product_id").agg(F.count(F.lit(1)).alias("est_backorders"))
-    total = per_product.agg(F.sum("est_backorders").alias("_total"))
-    return (
-        per_product.join(F.broadcast(total), how="inner")
-        .where(F.col("est_backorders") >= F.col("_total") * F.lit(share))
-        .select("product_id", "est_backorders")
-    )
+    total = per_product.agg(F.sum("est_backorders")).scalar()
+    return per_product.where(F.col("est_backorders") >= total * F.lit(share)).select("product_id", "est_backorders")
 
 
 # The heavy hitters are found with exact per-product counts, so their SQL is exact too.

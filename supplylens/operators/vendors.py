@@ -342,8 +342,8 @@ WHERE s.vendor_std > 0 AND d.days_late > s.vendor_mean + 3 * s.vendor_std
 def vendor_spend(purchase_orders: DataFrame, vendor_profiles: DataFrame, ordered: bool = True) -> DataFrame:
     """Spend per vendor on POs that are not cancelled, and its share of all spend.
 
-    The total is a single-row aggregate of the per-vendor table, broadcast to
-    it; its size is one row by construction.
+    The total spend is a scalar subquery over the per-vendor table: computed
+    once and used as a constant, with no join.
     """
     live = purchase_orders.where(~F.col("status").eqNullSafe(F.lit(CANCELLED)))
     line = F.col("quantity_ordered").cast("decimal(20,0)") * F.col("unit_cost")
@@ -352,9 +352,9 @@ def vendor_spend(purchase_orders: DataFrame, vendor_profiles: DataFrame, ordered
         F.sum("quantity_ordered").alias("units"),
         F.round(F.sum(line), 2).alias("_spend"),
     )
-    total = per_vendor.agg(F.sum("_spend").alias("_total"))
+    total = per_vendor.agg(F.sum("_spend")).scalar()
     out = (
-        per_vendor.join(F.broadcast(total), how="inner")
+        per_vendor.withColumn("_total", total)
         .join(vendor_profiles.select("vendor_id", "vendor_name"), "vendor_id", "left")
         .select(
             "vendor_id",
