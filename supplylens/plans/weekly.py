@@ -8,6 +8,8 @@ overwrite mode.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
 
 from pyspark import StorageLevel
@@ -150,6 +152,23 @@ def report_roundtrip(spark: SparkSession, lines: DataFrame, folder: str) -> Data
     return read_report(spark, folder).orderBy("line_no")
 
 
+def write_all(outputs: dict[str, DataFrame], write: Callable[[DataFrame, str], None], parallel: int = 4) -> None:
+    """Run independent writes as concurrent Spark jobs.
+
+    Each write is its own job; submitting them from a few driver threads lets
+    the scheduler overlap them instead of leaving executors idle between
+    small jobs. Errors are raised after all writes have finished.
+    """
+    with ThreadPoolExecutor(max_workers=parallel) as pool:
+        futures = [pool.submit(write, df, target) for target, df in outputs.items()]
+    for future in futures:
+        future.result()
+
+
+def _overwrite_parquet(df: DataFrame, path: str) -> None:
+    df.write.mode("overwrite").parquet(path)
+
+
 def write_panels(analyses: Analyses, folder: str) -> DataFrame:
     """Write the four dashboard panels as Parquet datasets and report their row counts.
 
@@ -157,12 +176,12 @@ def write_panels(analyses: Analyses, folder: str) -> DataFrame:
     with its schema. Row counts are read back from what was written.
     """
     spark = analyses.tables.products.sparkSession
-    counts = []
-    for name, df in analyses.panels().items():
-        path = f"{folder.rstrip('/')}/{name}"
-        df.write.mode("overwrite").parquet(path)
-        counts.append(spark.read.parquet(path).agg(F.count(F.lit(1)).alias("row_count")).select(
-            F.lit(name).alias("panel"), "row_count"))
+    paths = {name: f"{folder.rstrip('/')}/{name}" for name in analyses.panels()}
+    write_all({paths[name]: df for name, df in analyses.panels().items()}, _overwrite_parquet)
+    counts = [
+        spark.read.parquet(path).agg(F.count(F.lit(1)).alias("row_count")).select(F.lit(name).alias("panel"), "row_count")
+        for name, path in paths.items()
+    ]
     out = counts[0]
     for part in counts[1:]:
         out = out.unionByName(part)
@@ -186,10 +205,12 @@ def run_weekly_report(
     analyses = Analyses(load_tables(spark, tables_dir, fmt), settings)
     out = output_dir.rstrip("/")
     try:
-        write_report(analyses.report(ordered=False), f"{out}/report")
-        write_panels(analyses, f"{out}/panels")
-        analyses.actions.write.mode("overwrite").parquet(f"{out}/action_items")
-        analyses.summary.write.mode("overwrite").parquet(f"{out}/executive_summary")
+        outputs = {f"{out}/panels/{name}": df for name, df in analyses.panels().items()}
+        outputs[f"{out}/action_items"] = analyses.actions
+        outputs[f"{out}/executive_summary"] = analyses.summary
+        report = analyses.report(ordered=False)
+        write_all(outputs, _overwrite_parquet)
+        write_report(report, f"{out}/report")
     finally:
         analyses.release()
     return spark.read.parquet(f"{out}/executive_summary")
