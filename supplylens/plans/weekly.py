@@ -216,7 +216,7 @@ def run_weekly_report(
     return spark.read.parquet(f"{out}/executive_summary")
 
 
-def _reference_sql() -> tuple[str, str]:
+def _duckdb_sql() -> tuple[str, str]:
     from supplylens.operators import dashboard as dash
 
     counts = " UNION ALL ".join(
@@ -232,4 +232,4 @@ def _reference_sql() -> tuple[str, str]:
 
 
 # The weekly run returns the headline figures; the panel refresh returns one count per panel.
-WEEKLY_RUN_SQL, PANEL_COUNTS_SQL = _reference_sql()
+WEEKLY_RUN_SQL, PANEL_COUNTS_SQL = _duckdb_sql()
