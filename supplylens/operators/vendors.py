@@ -300,13 +300,24 @@ def delay_outliers(purchase_orders: DataFrame) -> DataFrame:
     """Delivered POs more than three standard deviations later than their vendor's mean.
 
     Per-vendor statistics are one aggregate row per vendor, joined back to the
-    delivered rows.
+    delivered rows. Delays are whole days, so the mean and the population
+    variance come from exact integer sums (n, sum, sum of squares): the result
+    does not depend on how rows are split across tasks.
     """
     delivered = purchase_orders.where(
         is_delivered() & F.col("vendor_id").isNotNull() & F.col("days_late").isNotNull()
     ).select("po_id", "vendor_id", "days_late")
-    stats = delivered.groupBy("vendor_id").agg(
-        F.avg("days_late").alias("vendor_mean"), F.stddev_pop("days_late").alias("vendor_std")
+    days = F.col("days_late").cast("decimal(38,0)")
+    sums = delivered.groupBy("vendor_id").agg(
+        F.count(F.lit(1)).cast("decimal(38,0)").alias("_n"), F.sum(days).alias("_s"), F.sum(days * days).alias("_q")
+    )
+    stats = sums.select(
+        "vendor_id",
+        (F.col("_s").cast("double") / F.col("_n").cast("double")).alias("vendor_mean"),
+        F.sqrt(
+            (F.col("_n") * F.col("_q") - F.col("_s") * F.col("_s")).cast("double")
+            / (F.col("_n") * F.col("_n")).cast("double")
+        ).alias("vendor_std"),
     )
     return (
         delivered.join(stats, "vendor_id")
@@ -329,8 +340,14 @@ DELAY_OUTLIERS_SQL = """
 WITH d AS (
   SELECT po_id, vendor_id, days_late FROM purchase_orders
   WHERE status = 'Delivered' AND vendor_id IS NOT NULL AND days_late IS NOT NULL
+), a AS (
+  SELECT vendor_id, CAST(count(*) AS DECIMAL(38,0)) AS n, CAST(sum(days_late) AS DECIMAL(38,0)) AS s,
+         CAST(sum(CAST(days_late AS DECIMAL(38,0)) * days_late) AS DECIMAL(38,0)) AS q
+  FROM d GROUP BY vendor_id
 ), s AS (
-  SELECT vendor_id, avg(days_late) AS vendor_mean, stddev_pop(days_late) AS vendor_std FROM d GROUP BY vendor_id
+  SELECT vendor_id, CAST(s AS DOUBLE) / CAST(n AS DOUBLE) AS vendor_mean,
+         sqrt(CAST(n * q - s * s AS DOUBLE) / CAST(n * n AS DOUBLE)) AS vendor_std
+  FROM a
 )
 SELECT d.po_id, d.vendor_id, d.days_late, s.vendor_mean, s.vendor_std,
        (d.days_late - s.vendor_mean) / s.vendor_std AS z_score
