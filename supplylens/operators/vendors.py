@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from supplylens.functions.expressions import CANCELLED, is_delivered, order_value_exact, pct, week_start
+from supplylens.functions.expressions import CANCELLED, is_delivered, pct, week_start
 from supplylens.settings import DEFAULT_SETTINGS, Settings
 
 SCORECARD_COLUMNS = [

@@ -7,7 +7,6 @@ from decimal import Decimal
 
 import pytest
 
-from supplylens.operators.actions import action_items
 from supplylens.operators.dashboard import executive_summary
 from supplylens.operators.fulfillment import fulfillment_rate, low_fill_products
 from supplylens.operators.inventory import inventory_risk
