@@ -26,7 +26,7 @@ from supplylens.operators.dashboard import (
 )
 from supplylens.operators.fulfillment import fulfillment_rate
 from supplylens.operators.inventory import inventory_risk
-from supplylens.operators.ordering import number_rows
+from supplylens.operators.ordering import number_in_file_order
 from supplylens.operators.purchasing import late_orders
 from supplylens.operators.report import report_lines
 from supplylens.operators.vendors import vendor_scorecard
@@ -133,17 +133,11 @@ def write_report(lines: DataFrame, folder: str) -> None:
 def read_report(spark: SparkSession, folder: str) -> DataFrame:
     """Read a report folder back as (line_no, text) in file-name, then line order.
 
-    A file may be split into blocks read by different tasks; the block start
-    and each row's position within its task restore the order.
+    Line numbers come from per-block counts (``number_in_file_order``), so
+    reading back needs no sort of the lines.
     """
-    raw = spark.read.text(folder).select(
-        F.col("value").alias("text"),
-        F.col("_metadata.file_name").alias("_file"),
-        F.col("_metadata.file_block_start").alias("_block"),
-        F.monotonically_increasing_id().alias("_seq"),
-    )
-    numbered = number_rows(raw, [F.asc("_file"), F.asc("_block"), F.asc("_seq")], "line_no")
-    return numbered.select("line_no", "text")
+    raw = spark.read.text(folder).select(F.col("value").alias("text"))
+    return number_in_file_order(raw, "line_no").select("line_no", "text")
 
 
 def report_roundtrip(spark: SparkSession, lines: DataFrame, folder: str) -> DataFrame:
