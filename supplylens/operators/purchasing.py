@@ -319,16 +319,6 @@ WHERE rn = 1
 """
 
 
-def merge_latest(target: DataFrame, batch: DataFrame) -> DataFrame:
-    """Upsert a batch of PO rows into a keyed PO table; the later updated_at wins.
-
-    A batch PO absent from the target is inserted, a present one is replaced
-    only when the batch's latest row is newer, and target rows the batch does
-    not name stay. Merging the same batch twice gives the same table.
-    """
-    return po_current_state(target.select(*PO_COLUMNS).unionByName(batch.select(*PO_COLUMNS)))
-
-
 def single_source_products(
     purchase_orders: DataFrame, products: DataFrame, vendor_profiles: DataFrame
 ) -> DataFrame:

@@ -1,0 +1,81 @@
+"""A keyed table kept as a snapshot plus per-batch changes, merged when read.
+
+A streaming upsert that rewrites the whole table every micro-batch costs the
+size of the table per batch. Here micro-batch ``n`` writes only its changed
+rows, into its own folder, and records ``n`` in a small commit log; writing
+the same batch again replaces that folder, so a replay after a failure is
+harmless. Reading takes, for each key, the row with the greatest ``order``
+value over the latest snapshot and the changes committed after it. Every
+``compact_every`` batches the current table is written as a new snapshot, so
+a read never merges more than that many change folders.
+"""
+
+from __future__ import annotations
+
+from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+from supplylens.operators.purchasing import latest_per_key
+
+_LOG_SCHEMA = "kind string, batch long"
+
+
+class ChangeLogTable:
+    def __init__(
+        self, spark: SparkSession, path: str, key: str, order: str, schema: T.StructType, compact_every: int = 20
+    ) -> None:
+        self.spark = spark
+        self.path = path.rstrip("/")
+        self.key = key
+        self.order = order
+        self.schema = schema
+        self.compact_every = compact_every
+
+    def _commit(self, kind: str, batch: int) -> None:
+        self.spark.createDataFrame([(kind, batch)], _LOG_SCHEMA).write.mode("append").parquet(f"{self.path}/_log")
+
+    def _log(self) -> DataFrame | None:
+        try:
+            log = self.spark.read.schema(_LOG_SCHEMA).parquet(f"{self.path}/_log")
+            log.first()
+            return log
+        except AnalysisException as exc:
+            if exc.getCondition() == "PATH_NOT_FOUND":  # nothing committed yet
+                return None
+            raise
+
+    def _paths(self) -> list[str]:
+        """The latest snapshot and the change folders committed after it (at most ``compact_every``)."""
+        log = self._log()
+        if log is None:
+            return []
+        snapshot = log.where(F.col("kind") == "snapshot").agg(F.max("batch")).first()[0]
+        since = -1 if snapshot is None else snapshot
+        changes = log.where((F.col("kind") == "change") & (F.col("batch") > since)).select("batch").distinct()
+        paths = [f"{self.path}/changes/b{r.batch:012d}" for r in changes.orderBy("batch").collect()]
+        if snapshot is not None:
+            paths.insert(0, f"{self.path}/snapshots/s{snapshot:012d}")
+        return paths
+
+    def read(self) -> DataFrame:
+        paths = self._paths()
+        if not paths:
+            return self.spark.createDataFrame([], self.schema)
+        rows = self.spark.read.schema(self.schema).parquet(*paths)
+        return latest_per_key(rows, self.key, self.order)
+
+    def write_snapshot(self, rows: DataFrame, batch: int) -> None:
+        """Store ``rows`` as the whole table as of ``batch``; later reads start from it."""
+        rows.select(*self.schema.fieldNames()).write.mode("overwrite").parquet(f"{self.path}/snapshots/s{batch:012d}")
+        self._commit("snapshot", batch)
+
+    def append(self, changes: DataFrame, batch: int) -> None:
+        """Record the changed rows of batch ``batch``; compact every ``compact_every`` batches."""
+        changes.select(*self.schema.fieldNames()).write.mode("overwrite").parquet(
+            f"{self.path}/changes/b{batch:012d}"
+        )
+        self._commit("change", batch)
+        if (batch + 1) % self.compact_every == 0:
+            self.write_snapshot(self.read(), batch)

@@ -320,15 +320,22 @@ UPSERT_SPLIT = _dt.datetime(2026, 3, 1)
 
 
 def upsert_purchase_orders(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Store the PO state as of the split, merge the later rows into it, return the stored table."""
-    from supplylens.plans.keyed_table import KeyedTable
+    """Store the PO state as of the split, merge the later rows into it, return the stored table.
+
+    The stored table is a change-log table keyed by po_id: the merge appends
+    the batch's latest row per PO, and reading keeps the row with the greatest
+    updated_at, so an older row never replaces a newer one and merging the
+    same batch again changes nothing.
+    """
+    from supplylens.plans.change_log import ChangeLogTable
+    from supplylens.sources.schemas import schema_of
 
     po = load_table(spark, tables_dir, "purchase_orders")
     split = F.lit(UPSERT_SPLIT).cast("timestamp_ntz")
-    table = KeyedTable(spark, f"{work_dir(spark, 'upsert_purchase_orders')}/purchase_orders")
-    table.replace(pur.po_current_state(po.where(F.col("updated_at") < split)))
-    batch = po.where(F.col("updated_at") >= split)
-    table.merge(batch)
+    path = f"{work_dir(spark, 'upsert_purchase_orders')}/purchase_orders"
+    table = ChangeLogTable(spark, path, "po_id", "updated_at", schema_of("purchase_orders"))
+    table.write_snapshot(pur.po_current_state(po.where(F.col("updated_at") < split)), 0)
+    table.append(pur.po_current_state(po.where(F.col("updated_at") >= split)), 1)
     return table.read()
 
 
@@ -420,8 +427,8 @@ def streaming_fill_rate(spark: SparkSession, tables_dir: str) -> DataFrame:
     from supplylens.streaming import jobs as st
 
     spec = _stream_spec(spark, tables_dir, "streaming_fill_rate")
-    _finish(st.fill_rate_stream(spark, spec, load_table(spark, tables_dir, "products")))
-    return spark.read.parquet(spec.output_path)
+    _finish(st.fill_rate_stream(spark, spec))
+    return st.read_fill_rate(spark, spec.output_path, load_table(spark, tables_dir, "products"))
 
 
 def streaming_backorder_alerts(spark: SparkSession, tables_dir: str) -> DataFrame:

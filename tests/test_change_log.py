@@ -1,0 +1,38 @@
+"""The change-log table: latest version wins, replays and repeated merges change nothing."""
+
+from __future__ import annotations
+
+import datetime as dt
+
+from supplylens.plans.change_log import ChangeLogTable
+from supplylens.sources.schemas import schema_of
+from tests.helpers import frame
+from tests.oracle import normalise, sort_key
+
+
+def _po(po_id, status, day):
+    return {"po_id": po_id, "product_id": 1, "vendor_id": 1, "status": status,
+            "updated_at": dt.datetime(2026, 3, day)}
+
+
+def _state(table):
+    return sorted(normalise((r.po_id, r.status, r.updated_at) for r in table.read().collect()), key=sort_key)
+
+
+def test_latest_update_wins_and_merges_are_idempotent(spark, scratch_dir):
+    table = ChangeLogTable(spark, f"{scratch_dir}/po", "po_id", "updated_at", schema_of("purchase_orders"),
+                           compact_every=3)
+    assert table.read().count() == 0
+    table.write_snapshot(frame(spark, "purchase_orders", [_po("A", "In Transit", 1), _po("B", "In Transit", 1)]), 0)
+    newer = frame(spark, "purchase_orders", [_po("A", "Delivered", 5), _po("C", "In Transit", 5)])
+    table.append(newer, 1)
+    after_first = _state(table)
+    assert after_first == sorted(normalise([("A", "Delivered", dt.datetime(2026, 3, 5)),
+                                            ("B", "In Transit", dt.datetime(2026, 3, 1)),
+                                            ("C", "In Transit", dt.datetime(2026, 3, 5))]), key=sort_key)
+    table.append(newer, 1)  # a replayed batch rewrites its own folder
+    table.append(newer, 2)  # the same rows merged again (this batch also compacts)
+    assert _state(table) == after_first
+    stale = frame(spark, "purchase_orders", [_po("A", "In Transit", 2)])
+    table.append(stale, 3)  # an older version arriving late
+    assert _state(table) == after_first
