@@ -52,6 +52,10 @@ def risk_level(
     )
 
 
+# Spark rounds doubles through decimals, so a value that rounds to zero is 0.0,
+# never -0.0; the DuckDB SQL beside each analysis adds 0.0 after round() to match.
+
+
 def pct(numerator: Column | str, denominator: Column | str, scale: int = 1) -> Column:
     """round(100 * numerator / denominator, scale), halves away from zero; null on 0 or null."""
     return F.round(

@@ -274,7 +274,7 @@ def _sql_num(col: str) -> str:
 
 
 def _sql_dec(expr: str) -> str:
-    return f"CASE WHEN ({expr}) IS NULL THEN 'n/a' ELSE printf('%.1f', round({expr}, 1)) END"
+    return f"CASE WHEN ({expr}) IS NULL THEN 'n/a' ELSE printf('%.1f', round({expr}, 1) + 0.0) END"
 
 
 def _sql_name(col: str) -> str:

@@ -106,7 +106,7 @@ def days_of_supply_recomputed(inventory: DataFrame) -> DataFrame:
 
 DAYS_OF_SUPPLY_SQL = """
 SELECT product_id, current_stock, weekly_demand_avg,
-       round(CAST(7 * current_stock AS DOUBLE) / NULLIF(weekly_demand_avg, 0), 1) AS days_of_supply_calc
+       round(CAST(7 * current_stock AS DOUBLE) / NULLIF(weekly_demand_avg, 0), 1) + 0.0 AS days_of_supply_calc
 FROM inventory
 """
 
@@ -217,7 +217,7 @@ def days_of_supply_mismatch(raw_inventory: DataFrame) -> DataFrame:
 DAYS_OF_SUPPLY_MISMATCH_SQL = """
 WITH c AS (
   SELECT product_id, current_stock, weekly_demand_avg, days_of_supply AS stored,
-         round(CAST(7 * current_stock AS DOUBLE) / NULLIF(weekly_demand_avg, 0), 1) AS calc
+         round(CAST(7 * current_stock AS DOUBLE) / NULLIF(weekly_demand_avg, 0), 1) + 0.0 AS calc
   FROM inventory
 ), t AS (
   SELECT product_id, current_stock, weekly_demand_avg,
@@ -271,7 +271,7 @@ o AS (SELECT product_id, count(*) AS n, CAST(sum(quantity_ordered) AS BIGINT) AS
       FROM purchase_orders WHERE status = 'In Transit' GROUP BY product_id)
 SELECT r.product_id, r.product_name, r.risk_level, r.current_stock, r.weekly_demand_avg, r.days_of_supply,
        coalesce(o.n, 0) AS open_po_count, coalesce(o.u, 0) AS open_units,
-       round(CAST(7 * (r.current_stock + coalesce(o.u, 0)) AS DOUBLE) / NULLIF(r.weekly_demand_avg, 0), 1)
+       round(CAST(7 * (r.current_stock + coalesce(o.u, 0)) AS DOUBLE) / NULLIF(r.weekly_demand_avg, 0), 1) + 0.0
          AS cover_after_inbound
 FROM r LEFT JOIN o ON r.product_id = o.product_id
 WHERE r.risk_level IN ('CRITICAL', 'STOCKOUT RISK')

@@ -378,7 +378,7 @@ WEEKLY_LATE_DELIVERIES_SQL = """
 SELECT CAST(date_trunc('week', actual_delivery) AS DATE) AS week_start, count(*) AS delivered_orders,
        count(*) FILTER (WHERE days_late > 0) AS late_deliveries,
        count(*) FILTER (WHERE days_late > 3) AS very_late,
-       round(avg(days_late), 1) AS avg_days_late
+       round(avg(days_late), 1) + 0.0 AS avg_days_late
 FROM purchase_orders WHERE status = 'Delivered' AND actual_delivery IS NOT NULL
 GROUP BY 1
 """

@@ -75,7 +75,7 @@ WITH a AS (
   SELECT vendor_id,
          count(*) FILTER (WHERE status = 'Delivered') AS delivered_orders,
          count(*) FILTER (WHERE status = 'Delivered' AND days_late > 0) AS late_deliveries,
-         round(avg(CASE WHEN status = 'Delivered' THEN days_late END), 1) AS avg_days_late
+         round(avg(CASE WHEN status = 'Delivered' THEN days_late END), 1) + 0.0 AS avg_days_late
   FROM purchase_orders WHERE vendor_id IS NOT NULL GROUP BY vendor_id
 )
 SELECT a.vendor_id, v.vendor_name, v.country, a.delivered_orders, a.late_deliveries,
@@ -153,7 +153,7 @@ WITH a AS (
   SELECT vendor_id, product_id,
          count(*) FILTER (WHERE status = 'Delivered') AS delivered_orders,
          count(*) FILTER (WHERE status = 'Delivered' AND days_late > 0) AS late_deliveries,
-         round(avg(CASE WHEN status = 'Delivered' THEN days_late END), 1) AS avg_days_late
+         round(avg(CASE WHEN status = 'Delivered' THEN days_late END), 1) + 0.0 AS avg_days_late
   FROM purchase_orders WHERE vendor_id IS NOT NULL GROUP BY vendor_id, product_id
 )
 SELECT vendor_id, product_id, delivered_orders, late_deliveries,
@@ -175,7 +175,7 @@ def vendor_reliability_gap(scorecard: DataFrame, vendor_profiles: DataFrame, ord
 VENDOR_RELIABILITY_GAP_SQL = f"""
 SELECT s.vendor_id, s.vendor_name, s.delivered_orders, s.on_time_rate_pct,
        CASE WHEN isnan(v.reliability_score) THEN NULL ELSE v.reliability_score END AS reliability_score,
-       round(CASE WHEN isnan(v.reliability_score) THEN NULL ELSE v.reliability_score END - s.on_time_rate_pct, 1)
+       round(CASE WHEN isnan(v.reliability_score) THEN NULL ELSE v.reliability_score END - s.on_time_rate_pct, 1) + 0.0
          AS score_gap
 FROM ({VENDOR_SCORECARD_SQL}) s JOIN vendor_profiles v ON s.vendor_id = v.vendor_id
 ORDER BY score_gap DESC NULLS LAST, s.vendor_id
@@ -212,14 +212,14 @@ def vendor_lead_time_actuals(purchase_orders: DataFrame, vendor_profiles: DataFr
 VENDOR_LEAD_TIME_ACTUALS_SQL = """
 WITH a AS (
   SELECT vendor_id, count(*) AS deliveries,
-         round(avg(actual_delivery - order_date), 1) AS avg_actual_lead_days,
+         round(avg(actual_delivery - order_date), 1) + 0.0 AS avg_actual_lead_days,
          CAST(max(actual_delivery - order_date) AS INTEGER) AS max_actual_lead_days
   FROM purchase_orders
   WHERE status = 'Delivered' AND order_date IS NOT NULL AND actual_delivery IS NOT NULL
   GROUP BY vendor_id
 )
 SELECT a.vendor_id, v.vendor_name, a.deliveries, a.avg_actual_lead_days, a.max_actual_lead_days,
-       v.lead_time_days, round(a.avg_actual_lead_days - v.lead_time_days, 1) AS lead_gap_days
+       v.lead_time_days, round(a.avg_actual_lead_days - v.lead_time_days, 1) + 0.0 AS lead_gap_days
 FROM a JOIN vendor_profiles v ON a.vendor_id = v.vendor_id
 """
 
