@@ -155,3 +155,15 @@ def test_mean_fill_rate_is_unweighted(spark, filled, mean):
     t = tables(spark, products=[{"product_id": i} for i in range(len(filled))], customer_orders=rows)
     a = Analyses(t, persist=False)
     assert a.summary.collect()[0].avg_fill_rate_pct == pytest.approx(mean)
+
+
+def test_mean_delay_rounding_to_zero_is_positive_zero(spark):
+    import math
+
+    # 24 on-time deliveries and one a day early: the mean delay is -0.04 days.
+    rows = [_po(f"d{i}", "Delivered", 0) for i in range(24)] + [_po("early", "Delivered", -1)]
+    t = tables(spark, vendor_profiles=[{"vendor_id": 1, "vendor_name": "A", "country": "US"}], purchase_orders=rows)
+    a = Analyses(t, persist=False)
+    value = a.scorecard.first().avg_days_late
+    assert value == 0.0 and math.copysign(1.0, value) == 1.0
+    assert "    Avg days late  : 0.0 days" in [r.text for r in a.report().collect()]
