@@ -169,7 +169,7 @@ def risk_distribution(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def action_digest(spark: SparkSession, tables_dir: str) -> DataFrame:
     a = weekly.Analyses(_t(spark, tables_dir), persist=False)
-    return dash.action_digest(a.actions)
+    return dash.action_digest(act.rule_hits(a.risk, a.scorecard, a.fill))
 
 
 # Report and writers
@@ -239,7 +239,7 @@ def product_health(spark: SparkSession, tables_dir: str) -> DataFrame:
     from supplylens.operators.crossref import product_health as run
 
     a = weekly.Analyses(_t(spark, tables_dir), persist=False)
-    return run(a.tables.products, a.risk, a.fill, a.actions)
+    return run(a.tables.products, a.risk, a.fill, act.rule_hits(a.risk, a.scorecard, a.fill))
 
 
 # Vendor analyses
