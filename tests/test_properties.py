@@ -35,3 +35,11 @@ def test_counts_add_up(spark, sf001):
     assert by_rule.get(1, 0) + by_rule.get(2, 0) == summary.critical_count
     assert by_rule.get(3, 0) + by_rule.get(4, 0) == summary.low_count
     assert by_rule.get(5, 0) == summary.vendor_flags
+
+
+def test_digest_same_from_numbered_actions_and_rule_hits(spark, odd):
+    from supplylens.operators.actions import rule_hits
+    from supplylens.operators.dashboard import action_digest
+
+    a = Analyses(load_tables(spark, odd), persist=False)
+    assert _rows(action_digest(a.actions)) == _rows(action_digest(rule_hits(a.risk, a.scorecard, a.fill)))
