@@ -11,6 +11,8 @@ import tempfile
 import pytest
 from pyspark.sql import SparkSession
 
+from supplylens.session import ensure_checkpoint_dir
+
 
 def data_root() -> str:
     return os.environ["TEST_DATA_DIR"]
@@ -31,7 +33,9 @@ def spark() -> SparkSession:
         .getOrCreate()
     )
     session.sparkContext.setLogLevel("ERROR")
-    session.sparkContext.setCheckpointDir(f"{scratch}/checkpoints")
+    # Use the checkpoint folder the environment names; only when none is named
+    # does this fall back to one under the scratch warehouse.
+    ensure_checkpoint_dir(session)
     yield session
     session.stop()
 
