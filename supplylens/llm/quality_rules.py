@@ -131,11 +131,13 @@ def score_quality(
     read = read.withColumn("_windows", _repeat_starts(F.col("_hashes"), F.col("_pairs")))
     figures = rule_figures(F.col("text"), F.col("_hashes")) | {"n_repeat_words": _repeated_words(F.col("_windows"))}
     total = F.aggregate("_buckets", F.lit(0.0), lambda sum_, bucket: sum_ + F.col("_ratios")[bucket])
+    # A filter on `kept` would be pushed below the figures, which would then be computed again within it, many times
+    # over. It can't pass a column that depends on the order of rows.
+    row = F.monotonically_increasing_id()
     failed = (F.col("n_words") < least_words) | (100 * F.col("n_repeat_words") > most_repeated * F.col("n_words"))
     return (
         read.withColumns(figures | {"_buckets": _buckets(buckets), "_ratios": ratios})
-        .withColumn("base_failed", failed)
-        .withColumn("score", F.when(F.col("n_words") > 0, total / F.size("_buckets")))
-        .withColumn("kept", ~F.col("base_failed") & (F.col("score") >= least_score))
-        .drop("_words", "_endings", "_hashes", "_pairs", "_windows", "_buckets", "_ratios")
+        .withColumns({"base_failed": failed, "score": F.when(F.col("n_words") > 0, total / F.size("_buckets")), "_row": row})
+        .withColumn("kept", ~F.col("base_failed") & (F.col("score") >= least_score) & (F.col("_row") >= 0))
+        .drop("_words", "_endings", "_hashes", "_pairs", "_windows", "_buckets", "_ratios", "_row")
     )
