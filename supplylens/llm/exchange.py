@@ -34,7 +34,7 @@ def shard_count(spark: SparkSession) -> int:
 
 def chunked(docs: DataFrame) -> DataFrame:
     """Each document as one struct `doc`, with the `chunk` it is dealt to by the hash of its id and text."""
-    chunks = 2 * shard_count(docs.sparkSession)
+    chunks = shard_count(docs.sparkSession)
     chunk = F.pmod(F.xxhash64("doc_id", "text"), F.lit(chunks)).cast("int")
     return docs.select(chunk.alias("chunk"), F.struct("*").alias("doc"))
 
