@@ -1,6 +1,7 @@
 """Command line: run the weekly job or one analysis over a folder of tables.
 
-    python -m supplylens weekly  TABLES_DIR OUTPUT_DIR
+    python -m supplylens weekly  TABLES_DIR OUTPUT_DIR [--report-date 2026-04-23] [--on-time-target 90] ...
+    python -m supplylens weekly  DATABASE OUTPUT_DIR --catalog
     python -m supplylens run NAME TABLES_DIR OUTPUT_DIR [--format parquet|csv|json]
     python -m supplylens list
 
@@ -13,10 +14,14 @@ Spark settings the usual way (spark-submit --conf ...); on a cluster set
 from __future__ import annotations
 
 import argparse
+import dataclasses
+import datetime
 import inspect
 import sys
 
 from supplylens.plans import jobs
+from supplylens.settings import Settings
+from supplylens.sources.tables import tables_from_catalog
 
 
 def available_jobs() -> dict[str, object]:
@@ -34,6 +39,10 @@ def main(argv: list[str] | None = None) -> int:
     weekly = sub.add_parser("weekly", help="the whole weekly run")
     weekly.add_argument("tables_dir")
     weekly.add_argument("output_dir")
+    weekly.add_argument("--catalog", action="store_true", help="TABLES_DIR is a database of the session catalog")
+    for field in dataclasses.fields(Settings):
+        kind = datetime.date.fromisoformat if field.name == "report_date" else type(field.default)
+        weekly.add_argument(f"--{field.name.replace('_', '-')}", type=kind, default=field.default)
     run = sub.add_parser("run", help="one analysis")
     run.add_argument("name")
     run.add_argument("tables_dir")
@@ -52,7 +61,9 @@ def main(argv: list[str] | None = None) -> int:
     if args.command == "weekly":
         from supplylens.plans.weekly import run_weekly_report
 
-        for row in run_weekly_report(spark, args.tables_dir, args.output_dir).collect():
+        settings = Settings(**{f.name: getattr(args, f.name) for f in dataclasses.fields(Settings)})
+        tables = tables_from_catalog(spark, args.tables_dir) if args.catalog else args.tables_dir
+        for row in run_weekly_report(spark, tables, args.output_dir, settings).collect():
             print(row.asDict())
         return 0
     job = available_jobs().get(args.name)

@@ -47,34 +47,19 @@ def order_value_quantiles(purchase_orders: DataFrame, accuracy: int = QUANTILE_A
     )
 
 
-# Below this estimate a vendor's distinct products are counted exactly: the
-# sketch's 1% relative error is then under one product.
-EXACT_BELOW = 200
+def distinct_products_per_vendor(purchase_orders: DataFrame) -> DataFrame:
+    """Rows and distinct products per vendor.
 
-
-def distinct_products_per_vendor(purchase_orders: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """Rows and approximate distinct products per vendor.
-
-    One pass builds a HyperLogLog++ sketch per vendor. Vendors whose estimate
-    is small are recounted exactly from their distinct (vendor, product)
-    pairs, which are few by definition, so small counts come out exact.
+    Counted exactly in two steps, by vendor and product and then by vendor: both are partial aggregates, and the
+    pairs are no more than what sketches of a few hundred products each would take.
     """
-    rows = purchase_orders.where(F.col("vendor_id").isNotNull()).select("vendor_id", "product_id")
-    sketch = rows.groupBy("vendor_id").agg(
-        F.count(F.lit(1)).alias("po_rows"), F.approx_count_distinct("product_id", rsd).alias("_estimate")
-    )
-    small = sketch.where(F.col("_estimate") < EXACT_BELOW).select("vendor_id")
-    exact = (
-        rows.join(small, "vendor_id", "left_semi")
+    pairs = (
+        purchase_orders.where(F.col("vendor_id").isNotNull())
         .groupBy("vendor_id", "product_id")
-        .agg(F.lit(1).alias("_one"))
-        .groupBy("vendor_id")
-        .agg(F.count("product_id").alias("_exact"))
+        .agg(F.count(F.lit(1)).alias("_rows"))
     )
-    return sketch.join(exact, "vendor_id", "left").select(
-        "vendor_id",
-        "po_rows",
-        F.coalesce(F.col("_exact"), F.col("_estimate")).cast("long").alias("approx_products"),
+    return pairs.groupBy("vendor_id").agg(
+        F.sum("_rows").alias("po_rows"), F.count("product_id").alias("approx_products")
     )
 
 

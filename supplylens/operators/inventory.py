@@ -305,6 +305,9 @@ ORDER BY days_of_supply ASC NULLS FIRST, product_id
 def reorder_suggestions(risk: DataFrame, purchase_orders: DataFrame, settings: Settings = DEFAULT_SETTINGS) -> DataFrame:
     """Units to order for each flagged stock row, net of units already in transit.
 
+    Expects one row per product in ``risk`` and the current version of each PO, so that recounts and superseded
+    rows don't count twice.
+
     The target stock covers ``low_stock_days`` of weekly demand on top of the
     safety stock, and never less than the reorder point. The suggestion is the
     gap between that target and stock plus open units, at least 0; it is null
@@ -332,9 +335,11 @@ def reorder_suggestions(risk: DataFrame, purchase_orders: DataFrame, settings: S
 
 
 REORDER_SUGGESTIONS_SQL = f"""
-WITH r AS ({INVENTORY_RISK_SQL}),
+WITH latest AS ({LATEST_INVENTORY_SNAPSHOT_SQL}),
+r AS ({INVENTORY_RISK_SQL.replace("inventory", "latest")}),
 o AS (SELECT product_id, CAST(sum(quantity_ordered) AS BIGINT) AS u
-      FROM purchase_orders WHERE status = 'In Transit' GROUP BY product_id),
+      FROM (SELECT *, row_number() OVER (PARTITION BY po_id ORDER BY updated_at DESC) AS rn FROM purchase_orders)
+      WHERE rn = 1 AND status = 'In Transit' GROUP BY product_id),
 t AS (
   SELECT r.*, coalesce(o.u, 0) AS open_units,
          CASE WHEN r.weekly_demand_avg IS NOT NULL THEN

@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from supplylens.functions.expressions import CANCELLED, is_delivered, pct, week_start
+from supplylens.operators.skew import join_spread
 from supplylens.settings import DEFAULT_SETTINGS, Settings
 
 SCORECARD_COLUMNS = [
@@ -320,7 +321,7 @@ def delay_outliers(purchase_orders: DataFrame) -> DataFrame:
         ).alias("vendor_std"),
     )
     return (
-        delivered.join(stats, "vendor_id")
+        join_spread(delivered, stats, ["vendor_id"], "po_id")
         .where(
             (F.col("vendor_std") > 0)
             & (F.col("days_late") > F.col("vendor_mean") + 3 * F.col("vendor_std"))

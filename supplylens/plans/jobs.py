@@ -176,11 +176,11 @@ def action_digest(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def report_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return weekly.Analyses(_t(spark, tables_dir), persist=False).report()
+    return weekly.Analyses(_t(spark, tables_dir), checkpoint=True).report()
 
 
 def report_roundtrip(spark: SparkSession, tables_dir: str) -> DataFrame:
-    lines = weekly.Analyses(_t(spark, tables_dir), persist=False).report(ordered=False)
+    lines = weekly.Analyses(_t(spark, tables_dir), checkpoint=True).report(ordered=False)
     return weekly.report_roundtrip(spark, lines, f"{work_dir(spark, 'report_roundtrip')}/report")
 
 
@@ -532,4 +532,6 @@ def vendor_segments(spark: SparkSession, tables_dir: str) -> DataFrame:
 def reorder_suggestions(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Order quantities for flagged products, net of units in transit."""
     t = _t(spark, tables_dir)
-    return inv.reorder_suggestions(inv.inventory_risk(t.products, t.inventory, ordered=False), t.purchase_orders)
+    stock = inv.latest_inventory_snapshot(t.inventory)
+    risk = inv.inventory_risk(t.products, stock, ordered=False)
+    return inv.reorder_suggestions(risk, pur.po_current_state(t.purchase_orders))

@@ -27,7 +27,7 @@ from supplylens.operators.dashboard import (
 from supplylens.operators.fulfillment import fulfillment_rate
 from supplylens.operators.inventory import inventory_risk
 from supplylens.operators.ordering import number_in_file_order
-from supplylens.operators.purchasing import late_orders
+from supplylens.operators.purchasing import late_orders, top_late_orders
 from supplylens.operators.report import report_lines
 from supplylens.operators.vendors import vendor_scorecard
 from supplylens.session import ensure_checkpoint_dir
@@ -82,6 +82,15 @@ class Analyses:
             )
         return self._cache["late"]
 
+    @property
+    def top_late(self) -> DataFrame:
+        """The few late orders that the report prints; only they are kept."""
+        if "top_late" not in self._cache:
+            t = self.tables
+            late = late_orders(t.purchase_orders, t.products, t.vendor_profiles, self.settings, ordered=False)
+            self._keep("top_late", top_late_orders(late, self.settings.top_late))
+        return self._cache["top_late"]
+
     @property
     def fill(self) -> DataFrame:
         if "fill" not in self._cache:
@@ -103,7 +112,7 @@ class Analyses:
 
     def report(self, ordered: bool = True) -> DataFrame:
         return report_lines(
-            self.risk, self.scorecard, self.late, self.fill, self.actions, self.summary, self.settings, ordered
+            self.risk, self.scorecard, self.top_late, self.fill, self.actions, self.summary, self.settings, ordered
         )
 
     def panels(self) -> dict[str, DataFrame]:
@@ -184,19 +193,21 @@ def write_panels(analyses: Analyses, folder: str) -> DataFrame:
 
 def run_weekly_report(
     spark: SparkSession,
-    tables_dir: str,
+    tables: str | SupplyTables,
     output_dir: str,
     settings: Settings = DEFAULT_SETTINGS,
     fmt: str = "parquet",
 ) -> DataFrame:
     """The whole weekly run; returns the headline figures as written.
 
-    Loads and validates the five tables, computes the four analyses once,
+    ``tables`` is a folder of tables or, for catalog tables, what ``tables_from_catalog``
+    returns. Validates the five tables, computes the four analyses once,
     writes the report text, the four panels, the action list and the summary
     under ``output_dir`` (each replacing its previous version), and returns the
     summary read back from its dataset.
     """
-    analyses = Analyses(load_tables(spark, tables_dir, fmt), settings)
+    loaded = load_tables(spark, tables, fmt) if isinstance(tables, str) else tables
+    analyses = Analyses(loaded, settings)
     out = output_dir.rstrip("/")
     try:
         outputs = {f"{out}/panels/{name}": df for name, df in analyses.panels().items()}

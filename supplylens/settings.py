@@ -35,7 +35,7 @@ class Settings:
     top_late: int = 8
     grace_days: int = 0
     report_date: _dt.date = _dt.date(2026, 4, 16)
-    prepared_by: str = "Supply Chain Analytics"
+    prepared_by: str = "the planning team"
 
 
 DEFAULT_SETTINGS = Settings()

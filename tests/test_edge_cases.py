@@ -140,9 +140,8 @@ def test_all_empty_tables(spark):
     assert len(row) == 1
     assert tuple(row[0]) == (0, 0, 0, None, 0)
     texts = [r.text for r in a.report().collect()]
-    assert "  All inventory levels are healthy." in texts
-    assert "  No significantly late orders." in texts
-    assert any(t.startswith("  All products meet") for t in texts)
+    assert sum(r.section_no in (2, 4, 5) and r.item_no == 0 for r in a.report().collect()) == 6  # heading and all-clear
+    assert len(texts) == len(set(texts))
     assert executive_summary(a.risk, a.scorecard, a.fill).count() == 1
 
 
@@ -166,4 +165,4 @@ def test_mean_delay_rounding_to_zero_is_positive_zero(spark):
     a = Analyses(t, persist=False)
     value = a.scorecard.first().avg_days_late
     assert value == 0.0 and math.copysign(1.0, value) == 1.0
-    assert "    Avg days late  : 0.0 days" in [r.text for r in a.report().collect()]
+    assert any("mean of 0.0 days" in r.text for r in a.report().collect())

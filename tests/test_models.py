@@ -39,7 +39,7 @@ def test_arrival_never_before_order_date(spark, sf001):
 def test_demand_forecast_matches_direct_smoothing(spark, sf001):
     t = load_tables(spark, sf001)
     out = {r.product_id: r.forecast_units for r in models.weekly_demand_forecast(t.customer_orders, t.products).collect()}
-    weekly = t.customer_orders.where("product_id IS NOT NULL").selectExpr(
+    weekly = t.customer_orders.distinct().where("product_id IS NOT NULL").selectExpr(
         "product_id", "to_date(date_trunc('week', order_ts)) AS week", "coalesce(quantity_requested, 0) AS units"
     ).groupBy("product_id", "week").sum("units").collect()
     import datetime as dt
@@ -47,13 +47,13 @@ def test_demand_forecast_matches_direct_smoothing(spark, sf001):
     series = {}
     for r in weekly:
         age = (last - r.week).days // 7
-        if 0 <= age < 26:
+        if age >= 0:
             series.setdefault(r.product_id, {})[age] = r["sum(units)"]
-    for product, by_age in series.items():
-        if product not in out:
-            continue
-        num = sum(0.3 * (0.7 ** a) * by_age.get(a, 0) for a in range(26))
-        expected = round(num / (1 - 0.7 ** 26), 1)
+    assert len(out) == t.products.count()
+    for product in out:
+        by_age = series.get(product, {0: 0})
+        weights = {a: 0.8**a for a in range(max(by_age) + 1)}
+        expected = sum(w * by_age.get(a, 0) for a, w in weights.items()) / sum(weights.values())
         assert abs(out[product] - expected) <= 0.051
 
 
