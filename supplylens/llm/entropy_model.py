@@ -55,10 +55,12 @@ class _Tokens:
         self.classes[is_word] = 1 + (joined[after - 1] * 41 + joined[after - 2] * 7)[: len(words)] % (CLASSES - 1)
         self.sizes = sizes + 1
 
-    def features(self) -> np.ndarray:
-        """The rows of the weight table that speak for each token: always the first, and five for its context."""
-        at = np.arange(len(self.keys)) - np.repeat(self.starts, self.sizes)
-        before = [np.where(at >= k, np.roll(self.keys, k), np.uint64(k)) for k in (1, 2, 3)]
+    def features(self, start: int, size: int) -> np.ndarray:
+        """The rows of the weight table that speak for each of `size` tokens from `start`: the first for all, and four
+        for the context."""
+        index = np.arange(start, min(start + size, len(self.keys)))
+        at = index - self.starts[np.searchsorted(self.starts, index, "right") - 1]
+        before = [np.where(at >= k, self.keys[index - k], np.uint64(k)) for k in (1, 2, 3)]
         seeds = np.array([0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9, 0xD6E8FEB86659FD93], np.uint64)
         mixed = [b * s for b, s in zip([*before, before[0] ^ (before[1] * np.uint64(3))], seeds, strict=True)]
         rows = [np.zeros(len(at), np.int64), *((m >> np.uint64(40)).astype(np.int64) % (FEATURES - 1) + 1 for m in mixed)]
@@ -76,9 +78,8 @@ def _class_log_odds(weights: np.ndarray, rows: np.ndarray) -> np.ndarray:
 
 def _descend(weights: np.ndarray, spread: np.ndarray, tokens: _Tokens, rate: float) -> None:
     """Gradient steps over the tokens in order, with a rate for each feature that falls as its gradients add up."""
-    rows = tokens.features()
-    for start in range(0, len(rows), _STEP):
-        own, classes = rows[start : start + _STEP], tokens.classes[start : start + _STEP]
+    for start in range(0, len(tokens.keys), _STEP):
+        own, classes = tokens.features(start, _STEP), tokens.classes[start : start + _STEP]
         error = np.exp(_class_log_odds(weights, own))
         error[np.arange(len(own)), classes] -= 1
         flat = own.ravel()
@@ -177,12 +178,10 @@ def score_texts(docs: DataFrame, learns: Column, rounds: int = 2) -> DataFrame:
         trained = int(in_class.sum())
         base = np.log10((seen + SMOOTHING) / (trained + SMOOTHING * (kinds.sum() + 1)))
         within = np.log10((seen + SMOOTHING) / (in_class + SMOOTHING * (kinds + 1))[tokens.classes])
-        rows = tokens.features()
-        chosen = np.zeros(len(rows))
-        for start in range(0, len(rows), 1 << 14):
-            block = slice(start, start + (1 << 14))
-            odds = _class_log_odds(weights.value, rows[block])
-            chosen[block] = odds[np.arange(len(odds)), tokens.classes[block]]
+        chosen = np.zeros(len(tokens.keys))
+        for start in range(0, len(chosen), 1 << 14):
+            odds = _class_log_odds(weights.value, tokens.features(start, 1 << 14))
+            chosen[start : start + len(odds)] = odds[np.arange(len(odds)), tokens.classes[start : start + len(odds)]]
         by_text = lambda x: np.add.reduceat(x, tokens.starts)
         known = by_text((seen > 0).astype(np.int64))
         return [tokens.sizes, known, np.full(len(known), trained), by_text(base), by_text(within + chosen / np.log(10))]

@@ -28,13 +28,16 @@ _MESSAGE_DDL = "chunk int, round int, shard int, body binary"
 
 
 def shard_count(spark: SparkSession) -> int:
-    """Shards follow the session's shuffle partitions, which a deployment sets to suit its data."""
-    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+    """Half the session's shuffle partitions, which a deployment sets to suit its data.
+
+    There are four chunks for each shard: a chunk's texts take much more memory in a task than a shard's numbers.
+    """
+    return max(1, int(spark.conf.get("spark.sql.shuffle.partitions")) // 2)
 
 
 def chunked(docs: DataFrame) -> DataFrame:
     """Each document as one struct `doc`, with the `chunk` it is dealt to by the hash of its id and text."""
-    chunks = shard_count(docs.sparkSession)
+    chunks = 4 * shard_count(docs.sparkSession)
     chunk = F.pmod(F.xxhash64("doc_id", "text"), F.lit(chunks)).cast("int")
     return docs.select(chunk.alias("chunk"), F.struct("*").alias("doc"))
 
