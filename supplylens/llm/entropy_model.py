@@ -27,7 +27,7 @@ CLASSES = 64
 FEATURES = 1 << 14
 SMOOTHING = 0.1
 _END = np.uint64(0x5851F42D4C957F2D)  # the key of the token that ends every text
-_STEP = 2048  # tokens in one gradient step
+_STEP = 8192  # tokens in one gradient step
 _SLICES = 16  # parts in which weights are added up
 
 _SCORES = StructType(
@@ -56,39 +56,40 @@ class _Tokens:
         self.sizes = sizes + 1
 
     def features(self, start: int, size: int) -> np.ndarray:
-        """The rows of the weight table that speak for each of `size` tokens from `start`: the first for all, and four
-        for the context."""
+        """The rows of the weight table that the contexts of `size` tokens from `start` use, besides row 0 for all."""
         index = np.arange(start, min(start + size, len(self.keys)))
         at = index - self.starts[np.searchsorted(self.starts, index, "right") - 1]
         before = [np.where(at >= k, self.keys[index - k], np.uint64(k)) for k in (1, 2, 3)]
         seeds = np.array([0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9, 0xD6E8FEB86659FD93], np.uint64)
         mixed = [b * s for b, s in zip([*before, before[0] ^ (before[1] * np.uint64(3))], seeds, strict=True)]
-        rows = [np.zeros(len(at), np.int64), *((m >> np.uint64(40)).astype(np.int64) % (FEATURES - 1) + 1 for m in mixed)]
-        return np.stack(rows, 1)
+        return np.stack([(m >> np.uint64(40)).astype(np.int64) % (FEATURES - 1) + 1 for m in mixed], 1)
 
 
-def _class_log_odds(weights: np.ndarray, rows: np.ndarray) -> np.ndarray:
-    """Natural log probabilities of all classes for each token."""
-    logits = weights[rows[:, 0]]
+def _class_odds(weights: np.ndarray, rows: np.ndarray) -> np.ndarray:
+    """Probabilities of all classes for each token."""
+    odds = weights[rows[:, 0]]
     for column in rows.T[1:]:
-        logits = logits + weights[column]
-    logits -= logits.max(1, keepdims=True)
-    return logits - np.log(np.exp(logits).sum(1, keepdims=True))
+        odds += weights[column]
+    odds += weights[0]
+    odds -= odds.max(1, keepdims=True)
+    np.exp(odds, out=odds)
+    odds /= odds.sum(1, keepdims=True)
+    return odds
 
 
 def _descend(weights: np.ndarray, spread: np.ndarray, tokens: _Tokens, rate: float) -> None:
     """Gradient steps over the tokens in order, with a rate for each feature that falls as its gradients add up."""
     for start in range(0, len(tokens.keys), _STEP):
-        own, classes = tokens.features(start, _STEP), tokens.classes[start : start + _STEP]
-        error = np.exp(_class_log_odds(weights, own))
-        error[np.arange(len(own)), classes] -= 1
-        flat = own.ravel()
-        order = np.argsort(flat, kind="stable")
-        first = np.flatnonzero(np.diff(flat[order], prepend=-1))
-        gradient = np.add.reduceat(error[order // own.shape[1]], first, axis=0)
-        touched = flat[order][first]
-        spread[touched] += np.square(gradient).mean(1)
-        weights[touched] -= rate * gradient / np.sqrt(spread[touched])[:, None]
+        rows, classes = tokens.features(start, _STEP), tokens.classes[start : start + _STEP]
+        error = _class_odds(weights, rows)
+        error[np.arange(len(rows)), classes] -= 1
+        flat, repeats = rows.T.ravel(), rows.shape[1]
+        by_class = [np.bincount(flat, np.tile(e, repeats), FEATURES) for e in np.ascontiguousarray(error.T)]
+        gradient = np.stack(by_class).astype(np.float32).T.copy()
+        gradient[0] = error.sum(0)
+        spread += np.einsum("ij,ij->i", gradient, gradient) / CLASSES
+        gradient *= (rate / np.sqrt(spread))[:, None]
+        weights -= gradient
 
 
 def train_classes(docs: DataFrame, rounds: int = 2, rate: float = 0.1) -> np.ndarray:
@@ -180,10 +181,11 @@ def score_texts(docs: DataFrame, learns: Column, rounds: int = 2) -> DataFrame:
         within = np.log10((seen + SMOOTHING) / (in_class + SMOOTHING * (kinds + 1))[tokens.classes])
         chosen = np.zeros(len(tokens.keys))
         for start in range(0, len(chosen), 1 << 14):
-            odds = _class_log_odds(weights.value, tokens.features(start, 1 << 14))
-            chosen[start : start + len(odds)] = odds[np.arange(len(odds)), tokens.classes[start : start + len(odds)]]
+            odds = _class_odds(weights.value, tokens.features(start, 1 << 14))
+            own = odds[np.arange(len(odds)), tokens.classes[start : start + len(odds)]]
+            chosen[start : start + len(odds)] = np.log10(np.maximum(own, np.finfo(np.float32).tiny))
         by_text = lambda x: np.add.reduceat(x, tokens.starts)
         known = by_text((seen > 0).astype(np.int64))
-        return [tokens.sizes, known, np.full(len(known), trained), by_text(base), by_text(within + chosen / np.log(10))]
+        return [tokens.sizes, known, np.full(len(known), trained), by_text(base), by_text(within + chosen)]
 
     return conclude(chunks, ask(chunks, 1, count, total), score, _SCORES).drop("_learns")
