@@ -3,7 +3,8 @@
 All documents start in one node. Each level splits every node at its weighted median along its widest dimension, among
 language, source and length, so a shard holds documents that are alike. A dimension has at most 1,024 codes, and
 documents with the median's own code are divided by a hash, so a source with a third of all bytes is split as evenly
-as any other. Only histograms are moved to find a median: at most 1,024 rows for each node and dimension.
+as any other. Only histograms are moved to find a median: at most 1,024 rows for each node and dimension. The cuts, one
+row for each node, go to every executor; rows meet them there and are never gathered by node.
 """
 
 from __future__ import annotations
@@ -57,7 +58,7 @@ def shard_documents(docs: DataFrame, levels: int) -> DataFrame:
     for _ in range(levels):
         cuts = _cuts(rows).checkpoint()
         right = F.struct(F.col("codes")[F.col("dim")], F.col("tie")) > F.struct("code", "last_tie")
-        rows = rows.join(cuts, "shard").withColumn("shard", 2 * F.col("shard") + right.cast("int")).drop(*cuts.columns[1:])
+        rows = rows.join(F.broadcast(cuts), "shard").withColumn("shard", 2 * F.col("shard") + right.cast("int")).drop(*cuts.columns[1:])
     return _with_slots(rows).select("doc_id", "size", "text_crc32", "shard", "slot")
 
 
@@ -79,7 +80,7 @@ def _cuts(rows: DataFrame) -> DataFrame:
         .agg(F.max_by(F.struct("dim", "code", "before", "half"), F.struct("width", -F.col("dim"))).alias("cut"))
         .select("shard", "cut.*")
     )
-    at_median = rows.join(medians, "shard").where(F.col("codes")[F.col("dim")] == F.col("code"))
+    at_median = rows.join(F.broadcast(medians), "shard").where(F.col("codes")[F.col("dim")] == F.col("code"))
     by_tie = at_median.groupBy("shard", "dim", "code", "before", "half", "tie").agg(F.sum("size").alias("bytes"))
     up_to = F.col("before") + F.sum("bytes").over(Window.partitionBy("shard").orderBy("tie"))
     nearest = F.min_by("tie", F.struct(F.abs(F.col("up_to") - F.col("half")), "tie"))
