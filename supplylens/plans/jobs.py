@@ -15,14 +15,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from supplylens.operators import actions as act
+from supplylens.operators import changes
 from supplylens.operators import dashboard as dash
 from supplylens.operators import fulfillment as ful
 from supplylens.operators import inventory as inv
 from supplylens.operators import purchasing as pur
+from supplylens.operators import replenishment as rpl
 from supplylens.operators import vendors as ven
 from supplylens.plans import weekly
 from supplylens.session import work_dir
-from supplylens.sources.tables import TABLE_PROFILE_SQL, load_table, load_tables, register_views, table_profile
+from supplylens.sources.tables import TABLE_PROFILE_SQL, load_table, load_tables, read_source, register_views, table_profile
 
 
 def _t(spark: SparkSession, tables_dir: str):
@@ -535,3 +537,49 @@ def reorder_suggestions(spark: SparkSession, tables_dir: str) -> DataFrame:
     stock = inv.latest_inventory_snapshot(t.inventory)
     risk = inv.inventory_risk(t.products, stock, ordered=False)
     return inv.reorder_suggestions(risk, pur.po_current_state(t.purchase_orders))
+
+
+# Warehouses, replenishment and changes over time
+
+
+def receipt_reconciliation(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every purchase order beside the goods received for it."""
+    orders = pur.po_current_state(load_table(spark, tables_dir, "purchase_orders"))
+    return rpl.receipt_reconciliation(orders, read_source(spark, tables_dir, "goods_receipts"))
+
+
+def warehouse_stock_reconciliation(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Book stock beside the warehouses' own counts."""
+    t = _t(spark, tables_dir)
+    stock = inv.latest_inventory_snapshot(t.inventory)
+    return rpl.warehouse_stock_reconciliation(t.products, stock, read_source(spark, tables_dir, "warehouse_stock"))
+
+
+def stock_projection(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stock of every product over the next twelve weeks."""
+    t = _t(spark, tables_dir)
+    return rpl.stock_projection(t.products, inv.latest_inventory_snapshot(t.inventory), pur.po_current_state(t.purchase_orders))
+
+
+def reorder_quantity_suggestion(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Whole packs to order for every product at risk."""
+    t = _t(spark, tables_dir)
+    risk = inv.inventory_risk(t.products, inv.latest_inventory_snapshot(t.inventory), ordered=False)
+    return rpl.reorder_quantities(risk, pur.po_current_state(t.purchase_orders), read_source(spark, tables_dir, "vendor_pack_sizes"))
+
+
+def late_order_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Late and open orders against those of a week earlier."""
+    t = _t(spark, tables_dir)
+    return changes.late_order_changes(t.purchase_orders, t.products, t.vendor_profiles)
+
+
+def vendor_scorecard_trend(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The vendor scorecard as it stood after each week."""
+    t = _t(spark, tables_dir)
+    return changes.vendor_scorecard_trend(t.vendor_profiles, t.purchase_orders)
+
+
+def backup_vendors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Punctual vendors that could replace those below target."""
+    return changes.backup_vendors(_scorecard(spark, tables_dir), load_table(spark, tables_dir, "purchase_orders"))

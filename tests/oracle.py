@@ -5,17 +5,28 @@ from __future__ import annotations
 import datetime as dt
 import decimal
 import math
+import os
 
 import duckdb
 
-TABLES = ("products", "vendor_profiles", "inventory", "purchase_orders", "customer_orders")
+TABLES = (
+    "products",
+    "vendor_profiles",
+    "inventory",
+    "purchase_orders",
+    "customer_orders",
+    "vendor_pack_sizes",
+    "warehouse_stock",
+    "goods_receipts",
+)
 
 
 def duck(folder: str, sql: str) -> tuple[list[str], list[tuple]]:
     con = duckdb.connect()
     con.execute("SET TimeZone = 'UTC'")
     for t in TABLES:
-        con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{folder}/{t}.parquet')")
+        if os.path.exists(f"{folder}/{t}.parquet"):
+            con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{folder}/{t}.parquet')")
     cur = con.execute(sql)
     cols = [d[0] for d in cur.description]
     rows = cur.fetchall()
