@@ -2,9 +2,10 @@
 
 A streaming upsert that rewrites the whole table every micro-batch costs the
 size of the table per batch. Here micro-batch ``n`` writes only its changed
-rows, into its own folder, and records ``n`` in a small commit log; writing
-the same batch again replaces that folder, so a replay after a failure is
-harmless. Reading takes, for each key, the row with the greatest ``order``
+rows, into a new folder, and then records that folder in a small commit log.
+No folder is written twice: a replay after a failure commits another folder
+with the same rows, of which reads take one, and a write that fails half-way
+is never read. Reading takes, for each key, the row with the greatest ``order``
 value over the latest snapshot and the changes committed after it. Every
 ``compact_every`` batches the current table is written as a new snapshot, so
 a read never merges more than that many change folders.
@@ -12,6 +13,8 @@ a read never merges more than that many change folders.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,7 +22,7 @@ from pyspark.sql import types as T
 
 from supplylens.operators.purchasing import latest_per_key
 
-_LOG_SCHEMA = "kind string, batch long"
+_LOG_SCHEMA = "kind string, batch long, folder string"
 
 
 class ChangeLogTable:
@@ -33,8 +36,10 @@ class ChangeLogTable:
         self.schema = schema
         self.compact_every = compact_every
 
-    def _commit(self, kind: str, batch: int) -> None:
-        self.spark.createDataFrame([(kind, batch)], _LOG_SCHEMA).write.mode("append").parquet(f"{self.path}/_log")
+    def _store(self, rows: DataFrame, kind: str, batch: int) -> None:
+        folder = f"{kind}/{batch:012d}-{uuid.uuid4().hex}"
+        rows.select(*self.schema.fieldNames()).write.parquet(f"{self.path}/{folder}")
+        self.spark.createDataFrame([(kind, batch, folder)], _LOG_SCHEMA).write.mode("append").parquet(f"{self.path}/_log")
 
     def _log(self) -> DataFrame | None:
         try:
@@ -51,13 +56,11 @@ class ChangeLogTable:
         log = self._log()
         if log is None:
             return []
-        snapshot = log.where(F.col("kind") == "snapshot").agg(F.max("batch")).first()[0]
-        since = -1 if snapshot is None else snapshot
-        changes = log.where((F.col("kind") == "change") & (F.col("batch") > since)).select("batch").distinct()
-        paths = [f"{self.path}/changes/b{r.batch:012d}" for r in changes.orderBy("batch").collect()]
-        if snapshot is not None:
-            paths.insert(0, f"{self.path}/snapshots/s{snapshot:012d}")
-        return paths
+        by_batch = log.groupBy("kind", "batch").agg(F.max("folder").alias("folder"))
+        snapshot = by_batch.where(F.col("kind") == "snapshot").orderBy(F.desc("batch")).first()
+        since = snapshot.batch if snapshot else -1
+        changes = by_batch.where((F.col("kind") == "change") & (F.col("batch") > since)).collect()
+        return [f"{self.path}/{r.folder}" for r in ([snapshot] if snapshot else []) + changes]
 
     def read(self) -> DataFrame:
         paths = self._paths()
@@ -68,14 +71,10 @@ class ChangeLogTable:
 
     def write_snapshot(self, rows: DataFrame, batch: int) -> None:
         """Store ``rows`` as the whole table as of ``batch``; later reads start from it."""
-        rows.select(*self.schema.fieldNames()).write.mode("overwrite").parquet(f"{self.path}/snapshots/s{batch:012d}")
-        self._commit("snapshot", batch)
+        self._store(rows, "snapshot", batch)
 
     def append(self, changes: DataFrame, batch: int) -> None:
         """Record the changed rows of batch ``batch``; compact every ``compact_every`` batches."""
-        changes.select(*self.schema.fieldNames()).write.mode("overwrite").parquet(
-            f"{self.path}/changes/b{batch:012d}"
-        )
-        self._commit("change", batch)
+        self._store(changes, "change", batch)
         if (batch + 1) % self.compact_every == 0:
             self.write_snapshot(self.read(), batch)

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from supplylens.operators import actions as act
-from supplylens.operators import changes
+from supplylens.operators import backorders, changes
 from supplylens.operators import dashboard as dash
 from supplylens.operators import fulfillment as ful
 from supplylens.operators import inventory as inv
@@ -412,8 +412,8 @@ def streaming_vendor_scorecard(spark: SparkSession, tables_dir: str) -> DataFram
     from supplylens.streaming import jobs as st
 
     spec = _stream_spec(spark, tables_dir, "streaming_vendor_scorecard")
-    _finish(st.vendor_scorecard_stream(spark, spec, load_table(spark, tables_dir, "vendor_profiles")))
-    return spark.read.parquet(spec.output_path)
+    _finish(st.vendor_scorecard_stream(spark, spec))
+    return st.read_vendor_scorecard(spark, spec.output_path, load_table(spark, tables_dir, "vendor_profiles"))
 
 
 def streaming_late_order_alerts(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -454,7 +454,7 @@ def daily_order_volume_stream(spark: SparkSession, tables_dir: str) -> DataFrame
 
     spec = _stream_spec(spark, tables_dir, "daily_order_volume_stream")
     _finish(st.daily_order_volume_stream(spark, spec))
-    return spark.read.parquet(spec.output_path)
+    return st.read_daily_order_volume(spark, spec.output_path)
 
 
 def streaming_stock_alerts(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -524,6 +524,14 @@ def weekly_demand_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
     return run(t.customer_orders, t.products, stock)
 
 
+def forecast_backtest(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The demand forecast and the stored average against four weeks that neither has seen."""
+    from supplylens.operators.models import forecast_backtest as run
+
+    t = _t(spark, tables_dir)
+    return run(t.customer_orders, t.products, inv.latest_inventory_snapshot(t.inventory))
+
+
 def vendor_segments(spark: SparkSession, tables_dir: str) -> DataFrame:
     from supplylens.operators.models import vendor_segments as run
 
@@ -583,3 +591,9 @@ def vendor_scorecard_trend(spark: SparkSession, tables_dir: str) -> DataFrame:
 def backup_vendors(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Punctual vendors that could replace those below target."""
     return changes.backup_vendors(_scorecard(spark, tables_dir), load_table(spark, tables_dir, "purchase_orders"))
+
+
+def backorder_causes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Whether a vendor, the road or the buyers kept each backordered customer waiting."""
+    t = _t(spark, tables_dir)
+    return backorders.backorder_causes(t.customer_orders, pur.po_current_state(t.purchase_orders))

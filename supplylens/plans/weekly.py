@@ -32,7 +32,7 @@ from supplylens.operators.report import report_lines
 from supplylens.operators.vendors import vendor_scorecard
 from supplylens.session import ensure_checkpoint_dir
 from supplylens.settings import DEFAULT_SETTINGS, Settings
-from supplylens.sources.tables import SupplyTables, load_tables
+from supplylens.sources.tables import SupplyTables, load_tables, tables_from_catalog
 
 
 @dataclass
@@ -221,6 +221,30 @@ def run_weekly_report(
     return spark.read.parquet(f"{out}/executive_summary")
 
 
+def run_catalog_report(
+    spark: SparkSession, database: str | None, output_dir: str, settings: Settings = DEFAULT_SETTINGS
+) -> DataFrame:
+    """The weekly run over the catalog tables of `database`, with the caller's report date and thresholds.
+
+    Writes what `run_weekly_report` writes and returns its headline figures in one row, together with the report date
+    and the numbers of products below the fill target and of late or open orders.
+    """
+    tables = tables_from_catalog(spark, database)
+    summary = run_weekly_report(spark, tables, output_dir, settings)
+    fill = spark.read.parquet(f"{output_dir.rstrip('/')}/panels/fill_panel")
+    late = late_orders(tables.purchase_orders, tables.products, tables.vendor_profiles, settings, ordered=False)
+    return summary.select(
+        F.lit(settings.report_date).alias("report_date"),
+        "critical_count",
+        "low_count",
+        "vendor_flags",
+        "avg_fill_rate_pct",
+        fill.agg(F.count_if(F.col("fill_rate_pct") < F.col("target"))).scalar().alias("low_fill_count"),
+        late.agg(F.count(F.lit(1))).scalar().alias("late_order_count"),
+        "action_count",
+    )
+
+
 def _duckdb_sql() -> tuple[str, str]:
     from supplylens.operators import dashboard as dash
 

@@ -36,3 +36,14 @@ def test_latest_update_wins_and_merges_are_idempotent(spark, scratch_dir):
     stale = frame(spark, "purchase_orders", [_po("A", "In Transit", 2)])
     table.append(stale, 3)  # an older version arriving late
     assert _state(table) == after_first
+
+
+def test_a_replayed_compaction_leaves_the_first_snapshot_alone(spark, scratch_dir):
+    table = ChangeLogTable(spark, f"{scratch_dir}/po", "po_id", "updated_at", schema_of("purchase_orders"), 2)
+    table.append(frame(spark, "purchase_orders", [_po("A", "In Transit", 1)]), 0)
+    newer = frame(spark, "purchase_orders", [_po("A", "Delivered", 5), _po("B", "In Transit", 5)])
+    table.append(newer, 1)
+    before, reader = _state(table), table.read()
+    table.append(newer, 1)
+    assert _state(table) == before
+    assert reader.count() == 2  # a reader that began before the replay still finds its files

@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
+from pyspark.sql import functions as F
+
 from supplylens.operators import models
 from supplylens.operators.purchasing import po_current_state
-from supplylens.sources.tables import load_tables
+from supplylens.plans import jobs
+from supplylens.sources.tables import load_table, load_tables
 
 
 def test_late_classifier_not_worse_than_vendor_share(spark, sf01):
@@ -63,3 +66,11 @@ def test_vendor_segments_cover_every_vendor_once(spark, sf001):
     ids = [r.vendor_id for r in seg]
     assert len(ids) == len(set(ids)) > 0
     assert {r.segment for r in seg} <= {1, 2, 3, 4}
+
+
+def test_forecast_beats_the_stored_average_on_unseen_weeks(spark, sf01):
+    rows = jobs.forecast_backtest(spark, sf01)
+    assert rows.count() == 4 * load_table(spark, sf01, "products").count()
+    square = lambda c: F.sqrt(F.avg(F.pow(c, F.lit(2))))
+    forecast, stored = rows.where("stored_units is not null").agg(square("forecast_error"), square("stored_error")).first()
+    assert forecast <= stored
