@@ -14,27 +14,25 @@ def backorder_causes(customer_orders: DataFrame, po_state: DataFrame) -> DataFra
     """Every backordered customer order with the cause: a late vendor, stock on its way, or no order at all.
 
     A purchase order was open on a day from its order date until the day before it arrived, and overdue once its
-    promised date had passed. Each purchase order adds to the days on which it was open, and these are summed by
-    product and day before the shuffle. So the join has one row for each product and day, and a product with many
-    orders on both sides never pairs them.
+    promised date had passed. Each one counts towards the days, of those with a waiting customer for its product, on
+    which it was open. The counts are summed by product and day before they meet the customers' orders, so a product
+    with many orders on both sides never pairs them.
     """
     waiting = (
         customer_orders.where(contains_backorder() & F.col("product_id").isNotNull())
         .distinct()
         .withColumn("_day", F.to_date("order_ts"))
     )
-    first, last = (waiting.agg(f("_day")).scalar() for f in (F.min, F.max))
-    end = F.when(F.col("status") == "In Transit", last).when(
-        F.col("status") == "Delivered", F.least(last, F.date_sub("actual_delivery", 1))
-    )
-    known_end = (F.col("status") == "In Transit") | F.col("actual_delivery").isNotNull()
-    spans = po_state.where(F.col("product_id").isNotNull() & F.col("order_date").isNotNull() & known_end).select(
-        "product_id", "expected_delivery", F.greatest(first, "order_date").alias("_from"), end.alias("_to")
-    )
+    # Spark's size estimates know nothing of the days in a list, so both joins name their kind.
+    days = waiting.groupBy("product_id").agg(F.collect_set("_day").alias("_days")).hint("merge")
+    known = (F.col("status") == "In Transit") | ((F.col("status") == "Delivered") & F.col("actual_delivery").isNotNull())
+    until = F.when(F.col("status") == "Delivered", F.col("actual_delivery"))
+    spans = po_state.where(F.col("order_date").isNotNull() & known).withColumn("_until", until)
+    was_open = lambda day: (day >= F.col("order_date")) & (F.col("_until").isNull() | (day < F.col("_until")))
     overdue = F.col("expected_delivery") < F.col("_day")
     by_day = (
-        spans.where("_from <= _to")
-        .select("product_id", "expected_delivery", F.explode(F.sequence("_from", "_to")).alias("_day"))
+        join_spread(spans, days, ["product_id"], "po_id")
+        .select("product_id", "expected_delivery", F.explode(F.filter("_days", was_open)).alias("_day"))
         .groupBy("product_id", "_day")
         .agg(
             F.count(F.lit(1)).alias("_open"),
@@ -42,7 +40,7 @@ def backorder_causes(customer_orders: DataFrame, po_state: DataFrame) -> DataFra
             F.min(F.when(overdue, F.col("expected_delivery"))).alias("_promised"),
         )
     )
-    return join_spread(waiting, by_day, ["product_id", "_day"], "order_id", "left").select(
+    return waiting.join(by_day.hint("merge"), ["product_id", "_day"], "left").select(
         "order_id",
         "product_id",
         "order_ts",
