@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+import random
 from collections import Counter
 
 import numpy as np
@@ -12,7 +13,7 @@ from pyspark.sql import functions as F
 from supplylens.llm import queries
 from supplylens.llm.entropy_model import score_texts
 from supplylens.llm.languages import identify_languages, learn_languages
-from supplylens.llm.perplexity import count_runs, kneser_ney
+from supplylens.llm.perplexity import BITS, ORDER, PLAIN, SYMBOLS, classify_quality, count_runs, kneser_ney
 from supplylens.llm.quality_rules import score_quality
 from tests.llm.rows import SCHEMA, documents
 
@@ -52,8 +53,32 @@ def test_verdicts_agree_with_labels(spark, sf01, verdicts):
 
 
 def test_kneser_ney_probabilities_add_up(spark):
-    table = kneser_ney(count_runs(spark.createDataFrame(documents(), SCHEMA)))
-    assert np.allclose(np.exp(table.astype(float)).reshape(-1, 32).sum(1), 1, atol=1e-4)
+    model = kneser_ney(count_runs(spark.createDataFrame(documents(), SCHEMA)))
+    assert np.allclose(np.exp(model.plain.astype(float)).reshape(-1, PLAIN).sum(1) + rest_of_plain(model), 1, atol=1e-4)
+
+
+def rest_of_plain(model):
+    """For each context of ASCII symbols the probability of all other symbols together."""
+    places = np.arange(PLAIN ** (ORDER - 1))
+    contexts = sum((places // PLAIN**i % PLAIN) << (BITS * (i + 1)) for i in range(ORDER - 1))
+    seen = model.runs[0][0][model.runs[0][0] >= PLAIN]
+    unseen = next(s for s in range(PLAIN, SYMBOLS) if s not in seen)
+    one = lambda symbol: np.exp(model.log_probabilities(contexts | int(symbol)))
+    return sum(map(one, seen)) + one(unseen) * (SYMBOLS - PLAIN - len(seen))
+
+
+def test_scrambled_letters_outside_ascii_are_not_kept(spark):
+    # Made up for the test: sentences of common Russian words, and the same with their letters shuffled.
+    words = "река течёт через старый город где люди живут долго потому что зимой здесь тепло летом всегда много света".split()
+    rng = random.Random(3)
+    good = [" ".join(rng.choices(words, k=80)) for _ in range(120)]
+    scrambled = []
+    for text in good[:20]:
+        letters = iter(rng.sample(text.replace(" ", ""), len(text.replace(" ", ""))))
+        scrambled.append("".join(c if c == " " else next(letters) for c in text))
+    docs = spark.createDataFrame([(i, "ru", t) for i, t in enumerate(good + scrambled)], "doc_id long, lang string, text string")
+    kept = {r.doc_id for r in classify_quality(docs, docs.where("doc_id < 100")).where("kept").collect()}
+    assert kept == set(range(120))
 
 
 def test_languages_of_held_out_documents(spark, sf01):
