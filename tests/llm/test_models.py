@@ -81,6 +81,16 @@ def test_scrambled_letters_outside_ascii_are_not_kept(spark):
     assert kept == set(range(120))
 
 
+def test_limits_cover_all_trusted_documents_that_did_not_teach(spark):
+    words = "the river runs past an old town where people live long because winters are mild and summers full of light".split()
+    rng = random.Random(5)
+    texts = [(i, "en" if i % 10 else "nl", " ".join(rng.choices(words, k=60))) for i in range(400)]
+    docs = spark.createDataFrame(texts, "doc_id long, lang string, text string")
+    found = classify_quality(docs, docs, quantile=1.0, slack=1.0, most_trusted=20)
+    assert found.where("not kept").count() <= 20  # only teachers can be above the highest of the others
+    assert found.select("lang", "limit").distinct().count() == 2
+
+
 def test_languages_of_held_out_documents(spark, sf01):
     truth = queries.documents(spark, sf01).select("doc_id", "lang")
     found = queries.predicted_language(spark, sf01).where("held_out").join(truth, "doc_id")
