@@ -1,10 +1,11 @@
 """Rule-based quality figures and a hashed n-gram likelihood ratio, in Spark's own expressions.
 
-The last three characters of each word, and the pairs that neighbouring words make of them, are hashed into buckets.
-Endings are few even in an open vocabulary, so a modest trusted set covers them. Two multinomials over the buckets, one of trusted
-documents and one of the whole corpus, give each bucket a log ratio. A document's score is the mean ratio over all its
-buckets: about 0 for text that is made like the trusted documents, and below 0 for text whose endings the
-trusted documents lack. The same document always gets the same verdict.
+Whole words, the pairs that neighbouring words make, and the last three characters of each word are hashed into buckets.
+Endings are few even in an open vocabulary, so they tell something of words that no trusted document has. Two multinomials
+over the buckets, one of trusted documents and one of the whole corpus, give each bucket a log ratio. A document's score is
+the mean ratio over all its buckets: about 0 for text that is made like the trusted documents, and below 0 for text whose
+words the trusted documents lack. The lowest score to keep comes from trusted documents held out from the multinomials.
+The same document always gets the same verdict.
 """
 
 from __future__ import annotations
@@ -65,25 +66,47 @@ def _pairs(hashes: str) -> Column:
     return F.zip_with(F.slice(hashes, 1, n), F.slice(hashes, 2, n), lambda a, b: F.xxhash64(a, b))
 
 
-def _with_endings(docs: DataFrame) -> DataFrame:
-    return docs.withColumn("_endings", F.transform("_words", lambda w: F.xxhash64(F.substring(w, -3, 3))))
+def _with_hashes(docs: DataFrame) -> DataFrame:
+    """Adds the hash of each word, of each pair of neighbours and of each word's ending."""
+    read = docs.withColumn("_words", _words("text"))
+    read = read.withColumn("_hashes", F.transform("_words", lambda w: F.xxhash64(w)))
+    endings = F.transform("_words", lambda w: F.xxhash64(F.substring(w, -3, 3), F.lit("ending")))
+    return read.withColumns({"_pairs": _pairs("_hashes"), "_endings": endings})
 
 
 def _buckets(buckets: int) -> Column:
-    """The bucket of every word ending and of every pair of neighbouring endings."""
-    return F.transform(F.concat("_endings", _pairs("_endings")), lambda h: F.pmod(h, F.lit(buckets)).cast("int"))
+    """The bucket of every word, pair of neighbouring words and word ending."""
+    hashes = F.concat("_hashes", "_pairs", "_endings")
+    return F.transform(hashes, lambda h: F.pmod(h, F.lit(buckets)).cast("int"))
+
+
+def _with_score(read: DataFrame, ratios: Column, buckets: int) -> DataFrame:
+    """Adds `score`, and `_row`, which the result has to use.
+
+    `_row` depends on the order of rows, so Spark keeps the buckets as a step of their own and puts `ratios` straight into
+    the sum. Otherwise each row would get a copy of all ratios.
+    """
+    read = read.withColumns({"_buckets": _buckets(buckets), "_row": F.monotonically_increasing_id()})
+    total = F.aggregate("_buckets", F.lit(0.0), lambda sum_, bucket: sum_ + F.col("_ratios")[bucket])
+    score = F.when(F.size("_hashes") > 0, total / F.size("_buckets"))
+    return read.withColumn("_ratios", ratios).withColumn("score", score).drop("_ratios", "_buckets")
+
+
+def _held_out() -> Column:
+    """A quarter of all documents, which never teach."""
+    return F.pmod(F.hash("doc_id"), F.lit(4)) == 0
 
 
 def bucket_ratios(docs: DataFrame, trusted: DataFrame, buckets: int, most_trusted: int, doubt: float = 5.0) -> DataFrame:
     """One row with `ratios`: for each bucket the log of its share in trusted text over its share in all `docs`.
 
-    `trusted` holds ids of documents. At most `most_trusted` of them, those with the smallest hash of the id, teach
+    `trusted` holds ids of documents. At most `most_trusted` of those not held out, with the smallest hash of the id, teach
     the trusted side, so their list is small enough for every executor. All documents count for the other side.
     """
-    ids = trusted.select("doc_id").where("doc_id is not null").distinct()
+    ids = trusted.select("doc_id").where(F.col("doc_id").isNotNull() & ~_held_out()).distinct()
     sample = ids.orderBy(F.xxhash64("doc_id"), "doc_id").limit(most_trusted).withColumn("trusted", F.lit(1))
     counts = (
-        _with_endings(docs.select("doc_id", _words("text").alias("_words")))
+        _with_hashes(docs.select("doc_id", "text"))
         .join(F.broadcast(sample), "doc_id", "left")
         .select("trusted", F.explode(_buckets(buckets)).alias("bucket"))
         .groupBy("bucket")
@@ -108,11 +131,27 @@ def bucket_ratios(docs: DataFrame, trusted: DataFrame, buckets: int, most_truste
     )
 
 
+def least_score(
+    docs: DataFrame, trusted: DataFrame, ratios: Column, buckets: int, least_words: int, quantile: float
+) -> DataFrame:
+    """One row with `least`, from the scores of all held-out trusted documents of `least_words` or more.
+
+    It lies as far below their `quantile` as that lies below their median, so good text on other subjects stays.
+    """
+    read = _with_hashes(docs.select("doc_id", "text").where(_held_out()))
+    read = _with_score(read.where(F.size("_hashes") >= least_words), ratios, buckets).where("_row >= 0")
+    ids = trusted.select("doc_id").where(F.col("doc_id").isNotNull() & _held_out()).distinct()
+    # An inner join stays above the scores, so no texts are shuffled.
+    scores = read.select("doc_id", "score").join(ids, "doc_id")
+    low, middle = (F.percentile_approx("score", q, 10_000) for q in (quantile, 0.5))
+    return scores.agg((2 * low - middle).alias("least"))
+
+
 def score_quality(
     docs: DataFrame,
     trusted: DataFrame,
-    least_score: float = -0.7,
-    buckets: int = 1 << 15,
+    quantile: float = 0.01,
+    buckets: int = 1 << 20,
     most_trusted: int = 50_000,
     least_words: int = 50,
     most_repeated: int = 50,
@@ -120,24 +159,22 @@ def score_quality(
     """All columns of `docs`, the rule figures, `base_failed`, `score` and `kept`.
 
     A document is kept when it has at least `least_words` words, at most `most_repeated` percent of them in repeated
-    three-word windows, and a mean log ratio of at least `least_score`. A null or empty text has no words and is not
-    kept; its score is null. Without trusted documents all text scores alike. `trusted` needs the column `doc_id`.
-    Columns of the input with the name of a new one are replaced.
+    three-word windows, and a mean log ratio of at least `least_score`, which rests on held-out trusted documents. A null or
+    empty text has no words and is not kept; its score is null. Without held-out trusted documents the score decides
+    nothing. `trusted` needs the column `doc_id`. Columns of the input with the name of a new one are replaced.
     """
-    ratios = bucket_ratios(docs, trusted, buckets, most_trusted).scalar()
-    read = _with_endings(docs.withColumn("_words", _words("text")))
-    read = read.withColumn("_hashes", F.transform("_words", lambda w: F.xxhash64(w)))
-    read = read.withColumn("_pairs", _pairs("_hashes"))
+    ratios = bucket_ratios(docs, trusted, buckets, most_trusted).checkpoint().scalar()
+    least = least_score(docs, trusted, ratios, buckets, least_words, quantile).scalar()
+    read = _with_hashes(docs)
     read = read.withColumn("_windows", _repeat_starts(F.col("_hashes"), F.col("_pairs")))
     figures = rule_figures(F.col("text"), F.col("_hashes")) | {"n_repeat_words": _repeated_words(F.col("_windows"))}
-    total = F.aggregate("_buckets", F.lit(0.0), lambda sum_, bucket: sum_ + F.col("_ratios")[bucket])
     # A filter on `kept` would be pushed below the figures, which would then be computed again within it, many times
-    # over. It can't pass a column that depends on the order of rows.
-    row = F.monotonically_increasing_id()
+    # over. It can't pass `_row`, which depends on the order of rows.
     failed = (F.col("n_words") < least_words) | (100 * F.col("n_repeat_words") > most_repeated * F.col("n_words"))
+    alike = F.col("score").isNotNull() & F.coalesce(F.col("score") >= least, F.lit(True))
     return (
-        read.withColumns(figures | {"_buckets": _buckets(buckets), "_ratios": ratios})
-        .withColumns({"base_failed": failed, "score": F.when(F.col("n_words") > 0, total / F.size("_buckets")), "_row": row})
-        .withColumn("kept", ~F.col("base_failed") & (F.col("score") >= least_score) & (F.col("_row") >= 0))
-        .drop("_words", "_endings", "_hashes", "_pairs", "_windows", "_buckets", "_ratios", "_row")
+        _with_score(read.withColumns(figures), ratios, buckets)
+        .withColumn("base_failed", failed)
+        .withColumn("kept", ~F.col("base_failed") & alike & (F.col("_row") >= 0))
+        .drop("_words", "_endings", "_hashes", "_pairs", "_windows", "_row")
     )

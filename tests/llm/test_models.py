@@ -44,6 +44,17 @@ def test_rule_figures_match_brute_force(spark):
     assert score_quality(spark.createDataFrame([], SCHEMA), scored.select("doc_id")).count() == 0
 
 
+def test_junk_with_normal_word_endings_is_not_kept(spark):
+    # Made up for the test: prose of 200 words, and deliberately spoiled copies with a sign before each word.
+    rng = random.Random(4)
+    words = ["".join(rng.choices("abdeilmnorstu", k=rng.randint(4, 9))) for _ in range(200)]
+    texts = [" ".join(rng.choices(words, k=150)) for _ in range(400)]
+    spoiled = [" ".join("*" + w for w in t.split()) for t in texts[:60]]
+    docs = spark.createDataFrame(list(enumerate(texts + spoiled)), "doc_id long, text string")
+    kept = [r.doc_id for r in score_quality(docs, docs.where("doc_id < 300")).where("kept").collect()]
+    assert max(kept) < 400 and len(kept) > 0.94 * 400
+
+
 @pytest.mark.parametrize("verdicts", [queries.quality_verdicts, queries.trusted_perplexity])
 def test_verdicts_agree_with_labels(spark, sf01, verdicts):
     labels = spark.read.parquet(f"{sf01}/labels.parquet")
