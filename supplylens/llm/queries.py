@@ -1,6 +1,6 @@
-"""Ready-made jobs over the tables `documents`, `benchmark` and `labels` in one folder.
+"""Ready-made jobs over the tables `documents`, `benchmark`, `labels` and `embeddings` in one folder.
 
-Each returns one row per document, or per piece of one, with the figures that a corpus report or a check needs; the
+Each returns one row per document, piece of one or vector, with the figures that a corpus report or a check needs; the
 operators they call return the texts, spans and tokens themselves.
 """
 
@@ -8,10 +8,12 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from supplylens.llm import centroids, vector_codes
 from supplylens.llm.benchmark_leaks import find_leaks
+from supplylens.llm.close_vectors import close_vector_groups
 from supplylens.llm.entropy_model import score_texts
 from supplylens.llm.languages import identify_languages, learn_languages
 from supplylens.llm.near_copies import near_copy_groups
@@ -104,3 +106,31 @@ def packed_sequences(spark: SparkSession, sf_dir: str) -> DataFrame:
 def quality_verdicts(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Rule figures, likeness to trusted text and the verdict for each document."""
     return score_quality(documents(spark, sf_dir), trusted_documents(spark, sf_dir)).drop("text", "lang", "source", "n_chars")
+
+
+def embeddings(spark: SparkSession, sf_dir: str) -> DataFrame:
+    return spark.read.parquet(f"{sf_dir}/embeddings.parquet")
+
+
+def compressed_vectors(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each vector's code of 16 bytes, how far it is from the vector, and a digest of the codebooks."""
+    coded, codebooks = vector_codes.compress_vectors(embeddings(spark, sf_dir), parts=16, entries=64, rounds=2)
+    return coded.select(
+        "vec_id", "code", "error", "label_error", F.lit(vector_codes.digest(codebooks)).alias("codebooks_sha256")
+    )
+
+
+def close_vectors(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each vector's number of near duplicates and the smallest id among all that they connect."""
+    return close_vector_groups(embeddings(spark, sf_dir), threshold=0.9)
+
+
+def vector_clusters(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each vector's cluster and distance from its centroid, with the sums for its cluster and for all."""
+    clustered, centres = centroids.cluster_vectors(embeddings(spark, sf_dir), clusters=16, rounds=3)
+    inertia = clustered.groupBy("cluster").agg(F.sum("distance").alias("cluster_inertia"))
+    inertia = inertia.withColumn("inertia", F.sum("cluster_inertia").over(Window.partitionBy()))  # one row per cluster
+    names = F.array(*map(F.lit, centroids.digests(centres))).cast("array<string>")
+    return clustered.join(F.broadcast(inertia), "cluster").select(
+        "vec_id", "cluster", "distance", "cluster_inertia", "inertia", F.get(names, F.col("cluster")).alias("centroid_sha256")
+    )
