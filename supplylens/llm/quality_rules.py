@@ -15,28 +15,31 @@ from pyspark.sql import functions as F
 
 _SPACE = " \t\n\x0b\x0c\r"
 _SPACES = r"[\x20\x09-\x0D]+"
-_SYMBOLS = "#*$%&|<>"
+_SYMBOL = "[#*$%&|<>]"
 
 
 def rule_figures(text: Column, hashes: Column) -> dict[str, Column]:
     """Counts that the fixed rules use; a null text has none of anything."""
-    bare = F.translate(text, _SPACE, "")
-    lines = F.filter(F.split(text, "\n"), lambda line: F.translate(line, _SPACE, "") != "")
+    lines = F.filter(F.split(text, "\n"), lambda line: F.btrim(line, F.lit(_SPACE)) != "")
     counts = {
         "n_words": F.size(hashes),
-        "word_chars": F.length(bare),
-        "n_symbols": F.length(bare) - F.length(F.translate(bare, _SYMBOLS, "")),
-        "n_dup_lines": F.size(lines) - F.size(F.array_distinct(lines)),
+        "word_chars": F.length(F.translate(text, _SPACE, "")),
+        "n_symbols": F.size(F.split(text, _SYMBOL)) - 1,
+        "n_dup_lines": F.when(F.contains(text, F.lit("\n")), F.size(lines) - F.size(F.array_distinct(lines))),
     }
     return {name: F.coalesce(count, F.lit(0)).cast("long") for name, count in counts.items()}
 
 
-def _repeat_starts(hashes: Column, pairs: Column) -> Column:
-    """Hash and start of every three-word window, in order of the hash."""
-    n = F.size(pairs) - 1
-    third = F.zip_with(F.slice(pairs, 1, n), F.slice(hashes, 3, n), lambda ab, c: F.xxhash64(ab, c))
-    windows = F.zip_with(third, F.sequence(F.lit(1), n), lambda h, at: F.struct(h.alias("h"), at.alias("at")))
-    return F.when(n >= 1, F.sort_array(windows))
+def _triples(hashes: Column, pairs: Column) -> Column:
+    """The hash of every three-word window."""
+    n = F.greatest(F.size(pairs) - 1, F.lit(0))
+    return F.zip_with(F.slice(pairs, 1, n), F.slice(hashes, 3, n), lambda ab, c: F.xxhash64(ab, c))
+
+
+def _repeat_starts(triples: Column) -> Column:
+    """Hash and start of every window in order of the hash, or null where no hash comes twice."""
+    windows = F.zip_with(triples, F.sequence(F.lit(1), F.size(triples)), lambda h, at: F.struct(h.alias("h"), at.alias("at")))
+    return F.when(F.size(F.array_distinct(triples)) < F.size(triples), F.sort_array(windows))
 
 
 def _repeated_words(windows: Column) -> Column:
@@ -58,7 +61,7 @@ def _repeated_words(windows: Column) -> Column:
 
 
 def _words(text: str) -> Column:
-    return F.filter(F.split(F.coalesce(text, F.lit("")), _SPACES), lambda w: w != "")
+    return F.array_remove(F.split(F.coalesce(text, F.lit("")), _SPACES), "")
 
 
 def _pairs(hashes: str) -> Column:
@@ -68,28 +71,44 @@ def _pairs(hashes: str) -> Column:
 
 def _with_hashes(docs: DataFrame) -> DataFrame:
     """Adds the hash of each word, of each pair of neighbours and of each word's ending."""
-    read = docs.withColumn("_words", _words("text"))
-    read = read.withColumn("_hashes", F.transform("_words", lambda w: F.xxhash64(w)))
-    endings = F.transform("_words", lambda w: F.xxhash64(F.substring(w, -3, 3), F.lit("ending")))
-    return read.withColumns({"_pairs": _pairs("_hashes"), "_endings": endings})
+    both = F.transform(_words("text"), lambda w: F.struct(F.xxhash64(w).alias("word"), _ending(w).alias("ending")))
+    read = docs.withColumn("_both", both)
+    read = read.withColumns({"_hashes": F.col("_both.word"), "_endings": F.col("_both.ending")}).drop("_both")
+    return read.withColumn("_pairs", _pairs("_hashes"))
+
+
+def _ending(word: Column) -> Column:
+    return F.xxhash64(F.substring(word, -3, 3), F.lit("ending"))
 
 
-def _buckets(buckets: int) -> Column:
-    """The bucket of every word, pair of neighbouring words and word ending."""
-    hashes = F.concat("_hashes", "_pairs", "_endings")
-    return F.transform(hashes, lambda h: F.pmod(h, F.lit(buckets)).cast("int"))
+def _bucket(hash_: Column, buckets: int) -> Column:
+    return F.pmod(hash_, F.lit(buckets)).cast("int")
+
+
+def _all_buckets(docs: DataFrame, buckets: int) -> DataFrame:
+    """One row with the `bucket` of every word, pair and ending of `docs`, next to their other columns.
+
+    These are the hashes of `_with_hashes`, taken word by word, where Spark compiles them.
+    """
+    words = docs.withColumn("_words", _words("text"))
+    following = F.slice("_words", 2, F.greatest(F.size("_words") - 1, F.lit(0)))
+    words = words.withColumn("_both", F.explode(F.arrays_zip(F.col("_words").alias("word"), following.alias("next")))).drop("text", "_words")
+    words = words.withColumns({"_word": F.xxhash64("_both.word"), "_next": F.xxhash64("_both.next")})
+    pair = F.when(F.col("_both.next").isNotNull(), F.xxhash64("_word", "_next"))
+    hashes = words.withColumn("_hash", F.explode(F.array("_word", pair, _ending(F.col("_both.word"))))).where("_hash is not null")
+    return hashes.withColumn("bucket", _bucket(F.col("_hash"), buckets)).drop("_both", "_word", "_next", "_hash")
 
 
 def _with_score(read: DataFrame, ratios: Column, buckets: int) -> DataFrame:
     """Adds `score`, and `_row`, which the result has to use.
 
-    `_row` depends on the order of rows, so Spark keeps the buckets as a step of their own and puts `ratios` straight into
-    the sum. Otherwise each row would get a copy of all ratios.
+    `_row` depends on the order of rows, so Spark keeps the hashes as a step of their own and puts `ratios` straight into
+    the sum, as it is used only once. Otherwise each row would get a copy of all ratios.
     """
-    read = read.withColumns({"_buckets": _buckets(buckets), "_row": F.monotonically_increasing_id()})
-    total = F.aggregate("_buckets", F.lit(0.0), lambda sum_, bucket: sum_ + F.col("_ratios")[bucket])
-    score = F.when(F.size("_hashes") > 0, total / F.size("_buckets"))
-    return read.withColumn("_ratios", ratios).withColumn("score", score).drop("_ratios", "_buckets")
+    read = read.withColumns({"_all": F.concat("_hashes", "_pairs", "_endings"), "_row": F.monotonically_increasing_id()})
+    total = F.aggregate("_all", F.lit(0.0), lambda sum_, h: sum_ + F.col("_ratios")[_bucket(h, buckets)])
+    score = F.when(F.size("_all") > 0, total / F.size("_all"))
+    return read.withColumn("_ratios", ratios).withColumn("score", score).drop("_ratios", "_all")
 
 
 def _held_out() -> Column:
@@ -106,9 +125,7 @@ def bucket_ratios(docs: DataFrame, trusted: DataFrame, buckets: int, most_truste
     ids = trusted.select("doc_id").where(F.col("doc_id").isNotNull() & ~_held_out()).distinct()
     sample = ids.orderBy(F.xxhash64("doc_id"), "doc_id").limit(most_trusted).withColumn("trusted", F.lit(1))
     counts = (
-        _with_hashes(docs.select("doc_id", "text"))
-        .join(F.broadcast(sample), "doc_id", "left")
-        .select("trusted", F.explode(_buckets(buckets)).alias("bucket"))
+        _all_buckets(docs.select("doc_id", "text").join(F.broadcast(sample), "doc_id", "left").drop("doc_id"), buckets)
         .groupBy("bucket")
         .agg(F.count("*").alias("all"), F.count("trusted").alias("good"))
     )
@@ -166,7 +183,8 @@ def score_quality(
     ratios = bucket_ratios(docs, trusted, buckets, most_trusted).checkpoint().scalar()
     least = least_score(docs, trusted, ratios, buckets, least_words, quantile).scalar()
     read = _with_hashes(docs)
-    read = read.withColumn("_windows", _repeat_starts(F.col("_hashes"), F.col("_pairs")))
+    read = read.withColumn("_triples", _triples(F.col("_hashes"), F.col("_pairs")))
+    read = read.withColumn("_windows", _repeat_starts(F.col("_triples")))
     figures = rule_figures(F.col("text"), F.col("_hashes")) | {"n_repeat_words": _repeated_words(F.col("_windows"))}
     # A filter on `kept` would be pushed below the figures, which would then be computed again within it, many times
     # over. It can't pass `_row`, which depends on the order of rows.
@@ -176,5 +194,5 @@ def score_quality(
         _with_score(read.withColumns(figures), ratios, buckets)
         .withColumn("base_failed", failed)
         .withColumn("kept", ~F.col("base_failed") & alike & (F.col("_row") >= 0))
-        .drop("_words", "_endings", "_hashes", "_pairs", "_windows", "_row")
+        .drop("_hashes", "_pairs", "_endings", "_triples", "_windows", "_row")
     )
