@@ -1,15 +1,18 @@
 """Packing of tokenised documents into training sequences by harmonic classes.
 
-A document is cut into full sequences, and the rest into pieces whose sizes are whole fractions 1/2, 1/3, 1/4, ... of a
-sequence, the largest that fits first. All pieces of one size form a class, and a sequence of class k takes exactly k
-of them, so it is filled but for the few tokens that k doesn't divide. Each task fills the sequences of its documents
-on its own, with one open sequence for each class. What is left in them at the end is joined, cut into full sequences
-and finally into sequences that are powers of two, which need no padding.
+Class k holds the documents that fit k times into a sequence but not k + 1 times, and a sequence of the class takes
+exactly k of them, whole. What stays free in such sequences is filled with pieces of other documents: those longer than a
+sequence, which have to be cut anyway, and now and then one that comes while much room is free. So most documents stay
+whole, and no sequence is padded. Each task fills the sequences of its documents on its own, with one open sequence for
+each class. What is left at the end is joined, cut into full sequences and finally into sequences that are powers of
+two, which need no padding.
 """
 
 from __future__ import annotations
 
 import re
+from bisect import insort
+from collections import deque
 from collections.abc import Iterator
 from itertools import chain
 
@@ -24,6 +27,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 _SPACE = "\\t-\\r \\x85\\xa0\\u1680\\u2000-\\u200a\\u2028\\u2029\\u202f\\u205f\\u3000"
 _SEGMENT = re.compile(f"[{_SPACE}]*[^{_SPACE}]+|[{_SPACE}]+")
 _REMEMBERED = 1_000_000  # segments that a worker keeps tokenised
+_MOST_ROOM = 8  # sequences' worth of free room that a task leaves in sequences of whole documents
 _PIECES = pa.schema(
     [
         ("doc_id", pa.int64()),
@@ -44,7 +48,6 @@ class SegmentTokenizer:
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_str(definition)
-        self.tokenizer.encode_special_tokens = True  # the name of a special token in a text is ordinary text
         self.known: dict[str, bytes] = {}
 
     def encode(self, texts: list[str]) -> list[bytes]:
@@ -70,22 +73,14 @@ def _tokenizer(definition: str) -> SegmentTokenizer:
     return _TOKENIZERS[key]
 
 
-def piece_sizes(rest: int, capacity: int) -> list[int]:
-    """`rest` as a sum of whole fractions of `capacity`, each the largest that fits."""
-    sizes = []
-    while rest:
-        sizes.append(capacity // -(-capacity // rest))
-        rest -= sizes[-1]
-    return sizes
-
-
 def pack_documents(docs: DataFrame, tokenizer_file: str, capacity: int = 1024, end_id: int = 0) -> DataFrame:
     """The pieces of all documents, with their place in a sequence of at most `capacity` tokens.
 
     A document's tokens are those of its text and `end_id`; a null or empty text has `end_id` alone. Each token lies
     in exactly one piece: `start` counts the document's tokens before the piece, `ids` holds its tokens as
     little-endian 32-bit numbers and `offset` is its place in sequence `sequence_id`. Repeated rows are packed as
-    often as they come, and a null `doc_id` stays null. The tokenizer's file is read once and sent to all tasks.
+    often as they come, and a null `doc_id` stays null. The tokenizer's file is read once and sent to all tasks. The name
+    of a special token in a text becomes that token, as in a plain call of the tokenizer.
     """
     with open(tokenizer_file, encoding="utf-8") as file:
         definition = docs.sparkSession.sparkContext.broadcast(file.read())
@@ -113,19 +108,48 @@ class _Bins:
     def __init__(self, capacity: int):
         self.capacity = capacity
         self.open: dict[int, list[tuple]] = {}
+        self.partial: list[tuple[int, list[tuple]]] = []  # sequences of whole documents, with the room left in each
+        self.room = 0
         self.rows: list[tuple] = []
         self.sequence = TaskContext.get().partitionId() << 33
-        self.sizes = [piece_sizes(rest, capacity) for rest in range(capacity)]
 
     def add(self, name: int | None, ids: bytes) -> None:
         total = len(ids) // 4
         start = 0
-        for size in chain([self.capacity] * (total // self.capacity), self.sizes[total % self.capacity]):
-            pieces = self.open.setdefault(size, [])
-            pieces.append((name, start, ids[4 * start : 4 * (start + size)], total))
-            start += size
-            if len(pieces) == self.capacity // size:
-                self._write(self.open.pop(size))
+        if total > self.capacity or (self.room > _MOST_ROOM * self.capacity and total <= self.room):
+            while self.partial and start < total:
+                start += self._fill(name, start, ids, total)
+            while total - start > self.capacity:
+                self._write([(name, start, ids[4 * start : 4 * (start + self.capacity)], total)])
+                start += self.capacity
+        if start < total:
+            self._file((name, start, ids[4 * start :], total))
+
+    def _fill(self, name: int | None, start: int, ids: bytes, total: int) -> int:
+        """Put the next tokens of a document into the sequence that waits for most of them."""
+        free, pieces = self.partial.pop()
+        used = min(free, total - start)
+        self.room -= used
+        pieces.append((name, start, ids[4 * start : 4 * (start + used)], total))
+        if used < free:
+            self.partial.append((free - used, pieces))
+        else:
+            self._write(pieces)
+        return used
+
+    def _file(self, piece: tuple) -> None:
+        """Add a piece to the open sequence of its class."""
+        size = self.capacity // (len(piece[2]) // 4)
+        pieces = self.open.setdefault(size, [])
+        pieces.append(piece)
+        if len(pieces) == size:
+            free = self.capacity - sum(len(p[2]) for p in pieces) // 4
+            if free:
+                insort(self.partial, (free, pieces), key=lambda waiting: waiting[0])
+                self.room += free
+            else:
+                self._write(pieces)
+            del self.open[size]
 
     def _write(self, pieces: list[tuple]) -> None:
         offset = 0
@@ -136,20 +160,21 @@ class _Bins:
 
     def close(self) -> None:
         """Fill sequences with all pieces that are left, cutting them where a sequence is full."""
-        left = list(chain.from_iterable(pieces for _, pieces in sorted(self.open.items(), reverse=True)))
+        groups = [*(pieces for _, pieces in self.partial), *(pieces for _, pieces in sorted(self.open.items()))]
+        left = deque(chain.from_iterable(groups))
         total = sum(len(p[2]) // 4 for p in left)
         rest = total % self.capacity
         powers = [1 << b for b in reversed(range(rest.bit_length())) if rest >> b & 1]
         for room in [self.capacity] * (total // self.capacity) + powers:
             pieces = []
             while room:
-                name, start, ids, tokens = left.pop(0)
+                name, start, ids, tokens = left.popleft()
                 pieces.append((name, start, ids[: 4 * room], tokens))
                 if len(ids) > 4 * room:
-                    left.insert(0, (name, start + room, ids[4 * room :], tokens))
+                    left.appendleft((name, start + room, ids[4 * room :], tokens))
                 room -= len(pieces[-1][2]) // 4
             self._write(pieces)
-        self.open = {}
+        self.open, self.partial, self.room = {}, [], 0
 
     def done(self) -> pa.RecordBatch:
         columns = list(zip(*self.rows, strict=True)) or [[] for _ in _PIECES]

@@ -10,7 +10,7 @@ from datetime import date
 import numpy as np
 from tokenizers import Tokenizer
 
-from supplylens.llm.packing import pack_documents, piece_sizes
+from supplylens.llm.packing import pack_documents
 from supplylens.llm.shards import levels_for, shard_documents
 from supplylens.llm.url_lists import filter_captures
 from tests.llm.rows import SCHEMA, documents
@@ -22,7 +22,6 @@ def test_packing_round_trip(spark):
     rows = [r for r in documents() if r[0] is not None][:-1] + [(900, "a\x1cb　 <|endoftext|>  🙂", *[None] * 5)]
     pieces = pack_documents(spark.createDataFrame(rows, SCHEMA), FILE).collect()
     tokenizer = Tokenizer.from_file(FILE)
-    tokenizer.encode_special_tokens = True
     docs, sequences = defaultdict(list), defaultdict(list)
     for p in pieces:
         docs[p.doc_id].append(p)
@@ -41,10 +40,17 @@ def test_packing_round_trip(spark):
     assert sum(p.length for p in pieces) > 0.98 * full
 
 
-def test_piece_sizes_are_fractions():
-    for rest in range(1024):
-        assert sum(piece_sizes(rest, 1024)) == rest
-        assert all(1024 // (1024 // s) == s for s in piece_sizes(rest, 1024))
+def test_most_documents_stay_whole(spark):
+    rng = np.random.default_rng(1)
+    texts = [(i, " a" * int(n)) for i, n in enumerate(np.minimum(rng.lognormal(5.5, 1, 3000), 5000))]
+    pieces = pack_documents(spark.createDataFrame(texts, "doc_id long, text string").coalesce(1), FILE).collect()
+    fits = [p for p in pieces if p.doc_tokens <= 1024]
+    whole = [p for p in fits if p.length == p.doc_tokens]
+    assert len(whole) > 0.75 * len({p.doc_id for p in fits})
+    used = defaultdict(int)
+    for p in pieces:
+        used[p.sequence_id] += p.length
+    assert all(n & (n - 1) == 0 for n in used.values())
 
 
 def test_packing_odd_rows(spark):
