@@ -100,7 +100,7 @@ def close_vector_groups(vectors: DataFrame, threshold: float = 0.9, training: in
         .withColumn("node", F.monotonically_increasing_id())
     )
     classes = stored(classes, f"{folder}/classes")
-    links = stored(_links(classes, threshold, training), f"{folder}/links")
+    links = stored(_links(classes, threshold, training, folder), f"{folder}/links")
     roots = connected_components(links.where("node <> root").select(F.col("node").alias("a"), F.col("root").alias("b")))
     roots = roots.join(classes.select("node", "first"), "node")
     heads = roots.groupBy("root").agg(F.min("first").alias("head"))
@@ -128,7 +128,7 @@ def close_vector_groups(vectors: DataFrame, threshold: float = 0.9, training: in
     )
 
 
-def _links(classes: DataFrame, threshold: float, training: int) -> DataFrame:
+def _links(classes: DataFrame, threshold: float, training: int, folder: str) -> DataFrame:
     """(node, links, root): how many rows each node met in one task, and the smallest node of its group there."""
     total, longest = classes.agg(F.count("*"), F.max(F.size("embedding"))).first()
     schema = "node long, links long, root long"
@@ -190,6 +190,7 @@ def _links(classes: DataFrame, threshold: float, training: int) -> DataFrame:
     )
     # A crowded key was compared in several cells, which may each have found a vector.
     candidates = candidates.groupBy("node", "key", "code", "at").agg(F.max("stored").alias("stored"), F.max("asks").alias("asks"))
+    candidates = stored(candidates, f"{folder}/candidates")
     travelling = candidates.join(classes.select("node", "copies", "embedding"), "node")
     return _in_cells(travelling).applyInArrow(compare, schema)
 
