@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 FEATURES = 1 << 12
 _BLOCK = 1 << 20
-_LETTER = re.compile(r"[^\W\d_]")
+_WORD_SIGN = re.compile(r"[^\W\d_]")
 
 # Families of common languages, by ISO 639-1 code. A language that is not listed is a family of its own.
 FAMILIES = {
@@ -42,6 +42,11 @@ def family_of(families: Mapping[str, str] = FAMILIES) -> dict[str, str]:
     return {language: name for name, languages in families.items() for language in languages.split()}
 
 
+def has_letter(text: str) -> bool:
+    """Raised and fractional numbers count as word signs, but not as letters."""
+    return any(sign[0].isalpha() for sign in _WORD_SIGN.finditer(text))
+
+
 def text_features(text: str) -> np.ndarray:
     """Square roots of the hashed counts, with length one."""
     data = np.frombuffer(f" {text.lower()} ".encode(), np.uint8)
@@ -80,12 +85,13 @@ def learn_languages(
 ) -> list[tuple[str, str, str, np.ndarray]]:
     """The machines as (family or '' for the choice between families, first, second, weights).
 
-    Learns from at most `most_per_language` documents of each language, those with the smallest hash of id and
-    language. Needs `doc_id`, `text` and `lang`; rows without a text, a letter or a language teach nothing.
+    Learns from at most `most_per_language` documents of each language, those with the smallest hash of id,
+    language and text; repeated rows count once. Needs `doc_id`, `text` and `lang`; rows without a text, a letter or a
+    language teach nothing.
     """
     usable = labelled.where("text is not null and lang is not null")
-    order = F.xxhash64("doc_id", "lang")
-    ranked = usable.select("lang", order.alias("h")).withColumn("n", F.row_number().over(Window.partitionBy("lang").orderBy("h")))
+    order = F.xxhash64("doc_id", "lang", "text")
+    ranked = usable.select("lang", order.alias("h")).distinct().withColumn("n", F.row_number().over(Window.partitionBy("lang").orderBy("h")))
     last = {r["lang"]: r["h"] for r in ranked.where(F.col("n") <= most_per_language).groupBy("lang").agg(F.max("h").alias("h")).collect()}
     if not last:
         return []
@@ -101,7 +107,7 @@ def learn_languages(
             rows = [
                 (number, h, side, text_features(text).tobytes())
                 for text, language, h in zip(*(batch[c].to_pylist() for c in ("text", "lang", "h")), strict=True)
-                if _LETTER.search(text)
+                if has_letter(text)
                 for number, (within, a, b) in enumerate(contests)
                 for side, name in ((1, a), (-1, b))
                 if name == (language if within else family[language])
@@ -117,7 +123,7 @@ def learn_languages(
         return pa.table({"contest": rows["contest"][:1], "w": pa.array([weights.tobytes()], pa.binary())})
 
     limit = F.create_map(*(F.lit(v) for pair in last.items() for v in pair))[F.col("lang")]
-    taught = usable.select("text", "lang", order.alias("h")).where(F.col("h") <= limit)
+    taught = usable.select("text", "lang", order.alias("h")).where(F.col("h") <= limit).dropDuplicates(["h"])
     machines = taught.mapInArrow(examples, "contest int, h long, side int, x binary").groupBy("contest").applyInArrow(train, "contest int, w binary")
     alone = {f for f in family.values() if list(family.values()).count(f) == 1}
     single = [(f, language, language, np.zeros(FEATURES, np.float32)) for language, f in family.items() if f in alone]
@@ -135,7 +141,7 @@ def identify_languages(docs: DataFrame, machines: list[tuple[str, str, str, np.n
     def identify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         judge = _Judge(known.value)
         for batch in batches:
-            found = [judge(t) if t and _LETTER.search(t) else ("und", 0.0) for t in batch["text"].to_pylist()]
+            found = [judge(t) if t and has_letter(t) else ("und", 0.0) for t in batch["text"].to_pylist()]
             names, scores = zip(*found, strict=True) if found else ([], [])
             yield pa.record_batch(
                 [batch["doc_id"], pa.array(names, pa.string()), pa.array(scores, pa.float64())], ["doc_id", "lang_pred", "score"]
