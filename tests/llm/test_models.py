@@ -92,6 +92,14 @@ def test_scrambled_letters_outside_ascii_are_not_kept(spark):
     assert kept == set(range(120))
 
 
+def test_trusted_text_in_capitals_is_kept(spark, sf01):
+    docs, trusted = queries.documents(spark, sf01), queries.trusted_documents(spark, sf01)
+    some = docs.join(trusted, "doc_id", "left_semi").where("n_chars > 300")
+    loud = some.withColumns({"doc_id": -F.col("doc_id") - 1, "text": F.upper("text")})
+    found = classify_quality(docs.unionByName(loud), trusted).where("doc_id < 0")
+    assert found.where("kept").count() > 0.9 * found.count() > 0
+
+
 def test_limits_cover_all_trusted_documents_that_did_not_teach(spark):
     words = "the river runs past an old town where people live long because winters are mild and summers full of light".split()
     rng = random.Random(5)
@@ -115,6 +123,13 @@ def test_languages_of_odd_rows(spark):
     assert {r.lang_pred for r in identify_languages(docs, []).collect()} == {"und"}
 
 
+def test_signs_are_no_letters_and_repeats_teach_once(spark):
+    texts = [(None, f"the cat number {i % 3} sat", "en") for i in range(50)] + [(1, "der hund liegt dort", "de")] * 50
+    docs = spark.createDataFrame([*texts, (2, "\u00b2 \u00bd 12", None)], "doc_id long, text string, lang string")
+    found = identify_languages(docs, learn_languages(docs, most_per_language=3)).distinct().collect()
+    assert {(r.doc_id, r.lang_pred) for r in found} == {(None, "en"), (1, "de"), (2, "und")}
+
+
 def test_log_probabilities(spark, sf01):
     docs = queries.documents(spark, sf01).select("doc_id", "text")
     found = score_texts(docs, queries.fold(10) != 0).withColumn("held_out", queries.fold(10) == 0).collect()
