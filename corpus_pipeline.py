@@ -18,31 +18,41 @@ from supplylens.llm.substrings import remove_repeated_passages
 from supplylens.session import work_dir
 
 
+def carried(docs: DataFrame) -> DataFrame:
+    """Id and text of each document, and all its columns as `document`, where no operator's column can hide them."""
+    return docs.select("doc_id", "text", F.struct("*").alias("document"))
+
+
 def drop_poor_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents that pass the fixed rules and are made like trusted text."""
-    return score_quality(docs, queries.trusted_documents(spark, sf_dir)).where("kept").select(docs.columns)
+    """Documents that pass the fixed rules and are made like trusted text; null and empty texts go."""
+    return score_quality(carried(docs), queries.trusted_documents(spark, sf_dir)).where("kept").select("document.*")
 
 
 def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One document of each group of near copies."""
-    return drop_near_copies(docs, shingle=4, max_distance=4).select(docs.columns)
+    """One document of each group of near copies, that with the smallest id. Texts without words are one group."""
+    return drop_near_copies(docs, shingle=4, max_distance=4)
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """All documents, without passages that the corpus repeats. A text that has none keeps its white space."""
-    cut = remove_repeated_passages(docs, window=35)
+    """All documents, without passages that the corpus repeats.
+
+    A text that has none keeps its white space, and a null text stays null. Repeated rows lose all words but those of
+    texts shorter than a passage.
+    """
+    cut = remove_repeated_passages(carried(docs), window=35)
     text = F.when(F.col("n_removed") > 0, F.col("kept_text")).otherwise(F.col("text"))
-    return cut.withColumn("text", text).withColumn("n_chars", F.length("text").cast("long")).select(docs.columns)
+    changed = F.col("document").withField("text", text)
+    return cut.select(changed.withField("n_chars", F.length(text).cast("long")).alias("document")).select("document.*")
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents that share no ten-word passage with a benchmark item."""
+    """Documents that share no ten-word passage with a benchmark item; those without words stay."""
     items = spark.read.parquet(f"{sf_dir}/benchmark.parquet")
-    return find_leaks(docs, items, window=10).where(F.size("hits") == 0).select(docs.columns)
+    return find_leaks(carried(docs), items, window=10).where(F.size("hits") == 0).select("document.*")
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Pieces of tokenised documents in sequences of 1,024 tokens."""
+    """Pieces of tokenised documents in sequences of 1,024 tokens; a null text is an empty one."""
     return pack_documents(docs, queries.tokenizer_file(), capacity=1024)
 
 

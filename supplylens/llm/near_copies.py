@@ -181,8 +181,11 @@ def _compare(shard: pa.Table, max_distance: int) -> pa.Table:
 
 
 def drop_near_copies(docs: DataFrame, shingle: int = 4, max_distance: int = 4) -> DataFrame:
-    """`docs` with one row of each group of near copies, the one with the smallest `doc_id`."""
-    first = near_copy_groups(docs, shingle, max_distance).where("stays").select(F.col("doc_id").alias("_id"), "text_hash")
-    hashed = docs.withColumn("_hash", F.xxhash64("text"))
-    same = F.col("doc_id").cast("long").eqNullSafe(F.col("_id")) & (F.col("_hash") == F.col("text_hash"))
-    return hashed.join(first, same, "left_semi").dropDuplicates(["doc_id", "_hash"]).drop("_hash")
+    """`docs` with one row of each group of near copies, the one with the smallest `doc_id`.
+
+    All columns stay as they are, whatever their names. Of exact repeats of the row that stays, one is left.
+    """
+    first = near_copy_groups(docs, shingle, max_distance).where("stays").select("doc_id", "text_hash")
+    whole = docs.select(F.struct("*").alias("document"), F.col("doc_id").cast("long").alias("id"), F.xxhash64("text").alias("hash"))
+    same = F.col("id").eqNullSafe(F.col("doc_id")) & (F.col("hash") == F.col("text_hash"))
+    return whole.join(first, same, "left_semi").dropDuplicates(["id", "hash"]).select("document.*")
