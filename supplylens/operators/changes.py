@@ -6,7 +6,10 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from supplylens.functions.expressions import is_delivered, pct, week_start
-from supplylens.operators.purchasing import is_at_risk
+from supplylens.operators.actions import RULE_HITS_SQL
+from supplylens.operators.fulfillment import CLEAN_CUSTOMER_ORDERS_SQL
+from supplylens.operators.inventory import LATEST_INVENTORY_SNAPSHOT_SQL
+from supplylens.operators.purchasing import PO_CURRENT_STATE_SQL, is_at_risk
 from supplylens.operators.skew import join_spread
 from supplylens.operators.vendors import VENDOR_SCORECARD_SQL
 from supplylens.settings import DEFAULT_SETTINGS, Settings
@@ -153,3 +156,36 @@ SELECT l.vendor_id, l.product_id, l.rate AS on_time_rate_pct, coalesce(b.n, 0) A
        b.vendor_id AS backup_vendor_id, b.vendor_name AS backup_vendor_name, b.rate AS backup_rate_pct
 FROM l LEFT JOIN b ON l.product_id = b.product_id AND b.rn = 1 WHERE l.rate < 85
 """
+
+
+def action_list_audit(reported: DataFrame, clean: DataFrame) -> DataFrame:
+    """Actions that two lists hold a different number of times, by rule and product or vendor.
+
+    ``clean`` comes from tables without repeated and outdated rows. An action that only ``reported`` has is a false
+    alarm, one that only ``clean`` has was missed, and any other was repeated. Wording and figures don't matter.
+    """
+    both = reported.withColumn("_clean", F.lit(False)).unionByName(clean.withColumn("_clean", F.lit(True)))
+    counted = both.groupBy("rule_rank", "entity_id").agg(
+        F.max("label").alias("label"),
+        F.max("entity_name").alias("entity_name"),
+        F.count_if(~F.col("_clean")).alias("reported_count"),
+        F.count_if("_clean").alias("clean_count"),
+    )
+    finding = F.when(F.col("clean_count") == 0, "false alarm").when(F.col("reported_count") == 0, "missed").otherwise("repeated")
+    return counted.where("reported_count <> clean_count").withColumn("finding", finding)
+
+
+ACTION_LIST_AUDIT_SQL = f"""
+WITH reported AS ({RULE_HITS_SQL}),
+clean AS (
+  WITH inventory AS ({LATEST_INVENTORY_SNAPSHOT_SQL.replace("FROM inventory", "FROM main.inventory")}),
+       purchase_orders AS ({PO_CURRENT_STATE_SQL.replace("FROM purchase_orders", "FROM main.purchase_orders")}),
+       customer_orders AS ({CLEAN_CUSTOMER_ORDERS_SQL.replace("FROM customer_orders", "FROM main.customer_orders")})
+  SELECT * FROM ({RULE_HITS_SQL})),
+counted AS (
+  SELECT rule_rank, entity_id, any_value(label) AS label, any_value(entity_name) AS entity_name,
+         count(*) FILTER (WHERE given) AS reported_count, count(*) FILTER (WHERE NOT given) AS clean_count
+  FROM (SELECT *, true AS given FROM reported UNION ALL BY NAME SELECT *, false AS given FROM clean) GROUP BY rule_rank, entity_id)
+SELECT *, CASE WHEN clean_count = 0 THEN 'false alarm' WHEN reported_count = 0 THEN 'missed' ELSE 'repeated' END AS finding
+FROM counted WHERE reported_count <> clean_count
+"""

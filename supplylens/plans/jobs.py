@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from supplylens.operators import actions as act
-from supplylens.operators import backorders, changes
+from supplylens.operators import assortment, backorders, changes, stock_flow, timelines
 from supplylens.operators import dashboard as dash
 from supplylens.operators import fulfillment as ful
 from supplylens.operators import inventory as inv
@@ -597,3 +597,79 @@ def backorder_causes(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Whether a vendor, the road or the buyers kept each backordered customer waiting."""
     t = _t(spark, tables_dir)
     return backorders.backorder_causes(t.customer_orders, pur.po_current_state(t.purchase_orders))
+
+
+def shipment_origin_trace(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The purchase orders whose goods filled each customer order."""
+    t = _t(spark, tables_dir)
+    receipts = read_source(spark, tables_dir, "goods_receipts")
+    return stock_flow.shipment_origin_trace(t.customer_orders, receipts, pur.po_current_state(t.purchase_orders))
+
+
+def stock_valuation(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Cost and age of the stock on hand."""
+    t = _t(spark, tables_dir)
+    stock, receipts = inv.latest_inventory_snapshot(t.inventory), read_source(spark, tables_dir, "goods_receipts")
+    return stock_flow.stock_valuation(t.products, stock, receipts, pur.po_current_state(t.purchase_orders))
+
+
+def backorder_wait_times(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How long backordered customers waited for the next goods."""
+    t = _t(spark, tables_dir)
+    receipts = read_source(spark, tables_dir, "goods_receipts")
+    return stock_flow.backorder_wait_times(t.customer_orders, receipts, pur.po_current_state(t.purchase_orders))
+
+
+def vendor_peak_exposure(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The most orders and money open with each vendor at one time."""
+    t = _t(spark, tables_dir)
+    return timelines.vendor_peak_exposure(pur.po_current_state(t.purchase_orders), t.vendor_profiles)
+
+
+def backorder_episodes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """When and for how long each product was short."""
+    t = _t(spark, tables_dir)
+    return timelines.backorder_episodes(t.customer_orders, t.products)
+
+
+def reorder_point_review(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Reorder points beside the highest demand during the longest delivery time."""
+    t = _t(spark, tables_dir)
+    return timelines.reorder_point_review(t.products, pur.po_current_state(t.purchase_orders), t.customer_orders)
+
+
+def abc_products(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Products classed by their share of the value shipped."""
+    t = _t(spark, tables_dir)
+    return assortment.abc_products(t.products, t.customer_orders, pur.po_current_state(t.purchase_orders))
+
+
+def purchasing_cube(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Spend and punctuality with every subtotal."""
+    t = _t(spark, tables_dir)
+    return assortment.purchasing_cube(pur.po_current_state(t.purchase_orders), t.products, t.vendor_profiles)
+
+
+def active_assortment(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Store one summary for each category and week, then count products over longer periods from these alone."""
+    t = _t(spark, tables_dir)
+    folder = work_dir(spark, "active_assortment")
+    assortment.weekly_product_sketches(t.customer_orders, t.products).write.parquet(folder)
+    return assortment.active_assortment(spark.read.parquet(folder))
+
+
+def action_list_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Actions that only repeated or outdated rows cause, and those that such rows hide."""
+    t = _t(spark, tables_dir)
+    orders = ful.clean_customer_orders(ful.classify_customer_orders(t.customer_orders, t.products))
+    given = (t.inventory, t.purchase_orders, t.customer_orders)
+    clean = (inv.latest_inventory_snapshot(t.inventory), pur.po_current_state(t.purchase_orders), orders)
+    hits = [
+        act.rule_hits(
+            inv.inventory_risk(t.products, stock, ordered=False),
+            ven.vendor_scorecard(t.vendor_profiles, bought, ordered=False),
+            ful.fulfillment_rate(sold, t.products, ordered=False),
+        )
+        for stock, bought, sold in (given, clean)
+    ]
+    return changes.action_list_audit(*hits)
