@@ -70,8 +70,7 @@ def _name(col: str) -> Column:
 
 def emergency_sentence() -> Column:
     return F.format_string(
-        "EMERGENCY REORDER: %s has %s units on hand (%s days of supply), at or below its safety stock of %s. "
-        "Place an order immediately.",
+        "Buy %s today: %s units are left, which is %s days of demand, and %s is the least to keep in stock.",
         _name("product_name"),
         num_text("current_stock"),
         one_decimal_text("days_of_supply"),
@@ -81,50 +80,50 @@ def emergency_sentence() -> Column:
 
 def stockout_sentence() -> Column:
     return F.format_string(
-        "REORDER NOW: %s has %s days of supply left. At %s units a week it will run out within 2 weeks.",
+        "With %s units sold a week, the stock of %s lasts %s days. Order now, or shelves are empty in two weeks at most.",
+        num_text("weekly_demand_avg"),
         _name("product_name"),
         one_decimal_text("days_of_supply"),
-        num_text("weekly_demand_avg"),
     )
 
 
 def plan_sentence() -> Column:
     return F.format_string(
-        "PLAN REORDER: %s has %s days of supply. Check supplier lead times and place an order within 5 days.",
-        _name("product_name"),
+        "There are %s days of stock to plan with for %s: compare the lead times of its vendors and order in the next 5 days.",
         one_decimal_text("days_of_supply"),
+        _name("product_name"),
     )
 
 
 def reorder_point_sentence() -> Column:
     return F.format_string(
-        "REORDER POINT REACHED: %s is at %s units, at or below its reorder point of %s.",
+        "Orders for %s are due from %s units down, and %s are in stock.",
         _name("product_name"),
-        num_text("current_stock"),
         num_text("reorder_point"),
+        num_text("current_stock"),
     )
 
 
 def vendor_sentence(settings: Settings = DEFAULT_SETTINGS) -> Column:
     return F.format_string(
-        "EVALUATE VENDOR: %s (%s) is on time in %s%% of deliveries, %s points under the %s%% target, "
-        "with %s late deliveries. Review its performance or line up a backup supplier.",
+        "%s deliveries from %s in %s came late. To get from %s%% on time to the target of %s%%, it has %s points to make up: "
+        "agree on steps with the vendor, or start buying elsewhere.",
+        num_text("late_deliveries"),
         _name("vendor_name"),
         _name("country"),
         one_decimal_text("on_time_rate_pct"),
-        one_decimal_text(F.lit(float(settings.on_time_target)) - F.col("on_time_rate_pct")),
         one_decimal_text(F.lit(float(settings.on_time_target))),
-        num_text("late_deliveries"),
+        one_decimal_text(F.lit(float(settings.on_time_target)) - F.col("on_time_rate_pct")),
     )
 
 
 def fill_sentence() -> Column:
     return F.format_string(
-        "IMPROVE FILL RATE: %s fills %s%% of requested units with %s backorders. "
-        "Look for vendor delays or too little safety stock.",
+        "Customers waited for %s in %s orders and received %s%% of the units they wanted. "
+        "Find out whether goods came late or the minimum stock is too low.",
         _name("product_name"),
-        one_decimal_text("fill_rate_pct"),
         num_text("backorder_count"),
+        one_decimal_text("fill_rate_pct"),
     )
 
 
@@ -282,33 +281,30 @@ def _sql_name(col: str) -> str:
 
 
 EMERGENCY_SENTENCE_SQL = (
-    f"'EMERGENCY REORDER: ' || {_sql_name('product_name')} || ' has ' || {_sql_num('current_stock')} "
-    f"|| ' units on hand (' || {_sql_dec('days_of_supply')} || ' days of supply), at or below its safety stock of ' "
-    f"|| {_sql_num('safety_stock')} || '. Place an order immediately.'"
+    f"'Buy ' || {_sql_name('product_name')} || ' today: ' || {_sql_num('current_stock')} || ' units are left, which is ' "
+    f"|| {_sql_dec('days_of_supply')} || ' days of demand, and ' || {_sql_num('safety_stock')} || ' is the least to keep in stock.'"
 )
 STOCKOUT_SENTENCE_SQL = (
-    f"'REORDER NOW: ' || {_sql_name('product_name')} || ' has ' || {_sql_dec('days_of_supply')} "
-    f"|| ' days of supply left. At ' || {_sql_num('weekly_demand_avg')} "
-    f"|| ' units a week it will run out within 2 weeks.'"
+    f"'With ' || {_sql_num('weekly_demand_avg')} || ' units sold a week, the stock of ' || {_sql_name('product_name')} "
+    f"|| ' lasts ' || {_sql_dec('days_of_supply')} || ' days. Order now, or shelves are empty in two weeks at most.'"
 )
 PLAN_SENTENCE_SQL = (
-    f"'PLAN REORDER: ' || {_sql_name('product_name')} || ' has ' || {_sql_dec('days_of_supply')} "
-    f"|| ' days of supply. Check supplier lead times and place an order within 5 days.'"
+    f"'There are ' || {_sql_dec('days_of_supply')} || ' days of stock to plan with for ' || {_sql_name('product_name')} "
+    f"|| ': compare the lead times of its vendors and order in the next 5 days.'"
 )
 REORDER_POINT_SENTENCE_SQL = (
-    f"'REORDER POINT REACHED: ' || {_sql_name('product_name')} || ' is at ' || {_sql_num('current_stock')} "
-    f"|| ' units, at or below its reorder point of ' || {_sql_num('reorder_point')} || '.'"
+    f"'Orders for ' || {_sql_name('product_name')} || ' are due from ' || {_sql_num('reorder_point')} "
+    f"|| ' units down, and ' || {_sql_num('current_stock')} || ' are in stock.'"
 )
 VENDOR_SENTENCE_SQL = (
-    f"'EVALUATE VENDOR: ' || {_sql_name('vendor_name')} || ' (' || {_sql_name('country')} || ') is on time in ' "
-    f"|| {_sql_dec('on_time_rate_pct')} || '% of deliveries, ' || {_sql_dec('85.0 - on_time_rate_pct')} "
-    f"|| ' points under the 85.0% target, with ' || {_sql_num('late_deliveries')} "
-    f"|| ' late deliveries. Review its performance or line up a backup supplier.'"
+    f"{_sql_num('late_deliveries')} || ' deliveries from ' || {_sql_name('vendor_name')} || ' in ' || {_sql_name('country')} "
+    f"|| ' came late. To get from ' || {_sql_dec('on_time_rate_pct')} || '% on time to the target of 85.0%, it has ' "
+    f"|| {_sql_dec('85.0 - on_time_rate_pct')} || ' points to make up: agree on steps with the vendor, or start buying elsewhere.'"
 )
 FILL_SENTENCE_SQL = (
-    f"'IMPROVE FILL RATE: ' || {_sql_name('product_name')} || ' fills ' || {_sql_dec('fill_rate_pct')} "
-    f"|| '% of requested units with ' || {_sql_num('backorder_count')} "
-    f"|| ' backorders. Look for vendor delays or too little safety stock.'"
+    f"'Customers waited for ' || {_sql_name('product_name')} || ' in ' || {_sql_num('backorder_count')} "
+    f"|| ' orders and received ' || {_sql_dec('fill_rate_pct')} || '% of the units they wanted. "
+    f"Find out whether goods came late or the minimum stock is too low.'"
 )
 
 

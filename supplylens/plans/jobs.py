@@ -324,21 +324,19 @@ UPSERT_SPLIT = _dt.datetime(2026, 3, 1)
 def upsert_purchase_orders(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Store the PO state as of the split, merge the later rows into it, return the stored table.
 
-    The stored table is a change-log table keyed by po_id: the merge appends
-    the batch's latest row per PO, and reading keeps the row with the greatest
-    updated_at, so an older row never replaces a newer one and merging the
-    same batch again changes nothing.
+    The merge writes the batch's latest row per PO beside the stored ones, and reading
+    keeps the row with the greatest updated_at, so an older row never replaces a
+    newer one and merging the same batch again changes nothing.
     """
-    from supplylens.plans.change_log import ChangeLogTable
+    from supplylens.plans.batches import read_newest, write_batch
     from supplylens.sources.schemas import schema_of
 
     po = load_table(spark, tables_dir, "purchase_orders")
     split = F.lit(UPSERT_SPLIT).cast("timestamp_ntz")
     path = f"{work_dir(spark, 'upsert_purchase_orders')}/purchase_orders"
-    table = ChangeLogTable(spark, path, "po_id", "updated_at", schema_of("purchase_orders"))
-    table.write_snapshot(pur.po_current_state(po.where(F.col("updated_at") < split)), 0)
-    table.append(pur.po_current_state(po.where(F.col("updated_at") >= split)), 1)
-    return table.read()
+    write_batch(pur.po_current_state(po.where(F.col("updated_at") < split)), path, 0)
+    write_batch(pur.po_current_state(po.where(F.col("updated_at") >= split)), path, 1)
+    return read_newest(spark, path, "po_id", "updated_at", schema_of("purchase_orders"))
 
 
 def single_source_products(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -449,6 +447,15 @@ def streaming_po_current_state(spark: SparkSession, tables_dir: str) -> DataFram
     return st.read_po_state(spark, spec.output_path)
 
 
+def streaming_missed_deliveries(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Alerts for orders that had not arrived three days after the promised date."""
+    from supplylens.streaming import jobs as st
+
+    spec = _stream_spec(spark, tables_dir, "streaming_missed_deliveries")
+    _finish(st.delivery_state_stream(spark, spec))
+    return st.read_missed_deliveries(spark, spec.output_path)
+
+
 def daily_order_volume_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     from supplylens.streaming import jobs as st
 
