@@ -17,12 +17,16 @@ from supplylens.functions.expressions import contains_backorder
 from supplylens.operators.inventory import LATEST_INVENTORY_SNAPSHOT_SQL
 from supplylens.operators.purchasing import PO_CURRENT_STATE_SQL
 from supplylens.operators.skew import join_spread
+from supplylens.session import ensure_checkpoint_dir
 
 _NEVER = dt.date(9999, 12, 31)
 
 
 def number_units(rows: DataFrame, day: Column, order: list[Column | str]) -> DataFrame:
-    """Adds the span (start, end] of each row's ``units`` among all of its ``product_id``, by day and then ``order``."""
+    """Adds the span (start, end] of each row's ``units`` among all of its ``product_id``, by day and then ``order``.
+
+    The rows are read once for the days and once for themselves, so callers checkpoint what is costly to compute.
+    """
     dated = rows.withColumn("_day", day)
     earlier_rows = Window.partitionBy("product_id", "_day").orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
     earlier_days = Window.partitionBy("product_id").orderBy("_day").rowsBetween(Window.unboundedPreceding, -1)
@@ -47,20 +51,22 @@ def shipment_origin_trace(customer_orders: DataFrame, goods_receipts: DataFrame,
     Exact repeats of an order or receipt count once, and quantities below 1 add no units. Units shipped beyond all that
     was received come in a row without a receipt.
     """
-    received = number_units(received_goods(goods_receipts, po_state), F.coalesce("received_on", F.lit(_NEVER)), ["receipt_id"])
+    ensure_checkpoint_dir(po_state.sparkSession)
+    goods = received_goods(goods_receipts, po_state).checkpoint()
+    received = number_units(goods, F.coalesce("received_on", F.lit(_NEVER)), ["receipt_id"])
     orders = customer_orders.distinct().where("product_id is not null and quantity_fulfilled > 0")
-    orders = orders.select("order_id", "order_ts", "product_id", F.col("quantity_fulfilled").alias("units"))
+    orders = orders.select("order_id", "order_ts", "product_id", F.col("quantity_fulfilled").alias("units")).checkpoint()
     shipped = number_units(orders, F.to_date("order_ts"), ["order_ts", F.asc_nulls_first("order_id"), "units"])
 
     receipt = F.struct("start", "end", "receipt_id", "po_id", "vendor_id", "unit_cost").alias("receipt")
     # Behind a product's last receipt lies one without end that nothing is known of.
-    known = received.groupBy("product_id").agg(F.max("end").alias("start"))
-    beyond = shipped.select("product_id").distinct().join(known, "product_id", "left").withColumn("start", F.coalesce("start", F.lit(0)))
+    known = goods.groupBy("product_id").agg(F.sum("units").alias("start"))
+    beyond = orders.select("product_id").distinct().join(known, "product_id", "left").withColumn("start", F.coalesce("start", F.lit(0)))
     nothing = {"receipt_id": "long", "po_id": "string", "vendor_id": "long", "unit_cost": "decimal(18,4)"}
     beyond = beyond.withColumns({"end": F.lit(1 << 62), **{name: F.lit(None).cast(kind) for name, kind in nothing.items()}})
     sources = received.select("product_id", "start", receipt).unionByName(beyond.select("product_id", "start", receipt))
     customer = F.struct("start", "end", "order_id", "order_ts").alias("order")
-    spans = sources.unionByName(shipped.select("product_id", "start", customer), allowMissingColumns=True)
+    spans = sources.unionByName(shipped.select("product_id", "start", customer), allowMissingColumns=True).checkpoint()
 
     # Two spans that overlap share the start of the later one, so every pair is found once, at that start.
     met = _with_last_spans(spans).where(F.col("order").isNotNull() & F.col("receipt").isNotNull())
@@ -112,7 +118,8 @@ def stock_valuation(products: DataFrame, stock: DataFrame, goods_receipts: DataF
     known cost, and all figures are null if the count is.
     """
     on_hand = stock.join(products.select("product_id", "product_name"), "product_id").select("product_id", "product_name", "current_stock")
-    dated = received_goods(goods_receipts, po_state).where("received_on is not null")
+    ensure_checkpoint_dir(po_state.sparkSession)
+    dated = received_goods(goods_receipts, po_state).where("received_on is not null").checkpoint()
     received = number_units(dated, F.col("received_on"), ["receipt_id"])
     wanted = received.groupBy("product_id").agg(F.max("end").alias("total")).join(on_hand, "product_id").where("current_stock > 0")
     left = F.col("current_stock") - F.col("total") + F.col("end")  # what later receipts leave to this one
