@@ -4,23 +4,23 @@ A fingerprint has 64 bits. Its shingles' hashes vote on each bit, so texts that
 fingerprints that differ in few bits. Pairs within the largest distance are found exactly:
 
 1. Equal fingerprints count once from here on, whatever the number of copies.
-2. The bits are cut into parts, with a vantage-point tree for each. Two fingerprints within `max_distance` bits are
-   within `max_distance // trees` bits in at least one part. Each level of a tree splits at the median distance from
-   that level's vantage point; a leaf is a shard.
-3. A fingerprint is stored in its own shard and looked up in every other one that the triangle inequality does not
-   exclude. The whole fingerprints are compared there, and each shard reports its groups as links to one member, so
-   a large group never turns into all of its pairs.
+2. The bits are cut into as many parts as the distance, with a vantage-point tree for each. Two fingerprints within the
+   distance are equal in one of the parts, or differ in one bit of the first part. Each node of a tree has a vantage
+   point of its own and splits its fingerprints at their median distance from it; a leaf is a shard.
+3. A fingerprint is stored in its own shard. In the first tree it is also looked up in each shard across a boundary
+   that one changed bit can cross; the triangle inequality excludes the others. The whole fingerprints are compared
+   there, and each shard reports its groups as links to one member, so a large group never turns into all of its pairs.
 4. The links of all shards give the connected components.
 """
 
 from __future__ import annotations
 
-import math
 from collections.abc import Iterator
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
@@ -29,6 +29,8 @@ from supplylens.session import ensure_checkpoint_dir
 
 HASH_SEED = 42
 SHARD_SIZE = 2048  # fingerprints that a tree aims to leave in a shard
+SAMPLE = 1 << 20  # most fingerprints that the trees are learned from
+_PER_LEAF = 16  # of the sample
 _BLOCK = 1 << 20
 
 
@@ -64,7 +66,7 @@ def _fingerprint(text: str | None, shingle: int) -> int:
     return int.from_bytes(np.packbits(2 * votes > count, bitorder="little").tobytes(), "little")
 
 
-def near_copy_groups(docs: DataFrame, shingle: int = 4, max_distance: int = 4, trees: int = 3) -> DataFrame:
+def near_copy_groups(docs: DataFrame, shingle: int = 4, max_distance: int = 4) -> DataFrame:
     """Every row's `doc_id`, `fingerprint`, `text_hash`, `component_id` and whether it is the one that `stays`.
 
     Documents are linked when their fingerprints differ in `max_distance` bits or fewer; `component_id` is the
@@ -76,7 +78,7 @@ def near_copy_groups(docs: DataFrame, shingle: int = 4, max_distance: int = 4, t
     signed = fingerprints(docs, shingle).checkpoint()
     first = F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "text_hash")).alias("first")
     distinct = signed.groupBy("fingerprint").agg(first).checkpoint()
-    roots = connected_components(_links(distinct.select("fingerprint"), max_distance, trees))
+    roots = connected_components(_links(distinct.select("fingerprint"), max_distance))
     rooted = distinct.join(roots, distinct["fingerprint"] == roots["node"], "left").select(
         "fingerprint", "first", F.coalesce("root", "fingerprint").alias("root")
     )
@@ -88,82 +90,129 @@ def near_copy_groups(docs: DataFrame, shingle: int = 4, max_distance: int = 4, t
     )
 
 
-def _links(distinct: DataFrame, max_distance: int, trees: int) -> DataFrame:
+def _links(distinct: DataFrame, max_distance: int) -> DataFrame:
     """Pairs (a, b) of distinct fingerprints that connect all within the distance of each other."""
-    levels = max(0, math.ceil(math.log2(max(1, distinct.count()) / SHARD_SIZE)))
-    forest = _grow(distinct, trees, levels)
+    forest = distinct.sparkSession.sparkContext.broadcast(_grow(distinct, max(1, max_distance)))
     routed = distinct.mapInArrow(
-        lambda batches: _route(batches, forest, max_distance // trees),
-        "tree int, shard long, stored boolean, fingerprint long",
+        lambda batches: _route(batches, forest.value), "tree int, shard int, stored boolean, fingerprint long"
     )
-    # A crowded shard is worked on in pieces: all see what is stored, and each looks up its part.
-    crowded = routed.where("stored").groupBy("tree", "shard").count().where(F.col("count") > 8 * SHARD_SIZE)
-    pieces = crowded.select("tree", "shard", F.ceil(F.col("count") / (8 * SHARD_SIZE)).cast("int").alias("pieces"))
-    own = F.pmod(F.xxhash64("fingerprint"), F.col("pieces")).cast("int")
+    # A crowded shard is worked on in cells: each compares one part of what is stored with one part of what is looked up.
+    rows = F.count("*").alias("rows")
+    crowded = routed.groupBy("tree", "shard").agg(rows).where(F.col("rows") > 8 * SHARD_SIZE)
+    parts = crowded.select("tree", "shard", F.ceil(F.col("rows") / (8 * SHARD_SIZE)).cast("int").alias("parts"))
     dealt = (
-        routed.join(pieces, ["tree", "shard"], "left")
-        .withColumn("pieces", F.coalesce("pieces", F.lit(1)))
-        .withColumn("own", own)
-        .withColumn("piece", F.explode(F.when(F.col("stored"), F.sequence(F.lit(0), F.col("pieces") - 1)).otherwise(F.array("own"))))
+        routed.join(F.broadcast(parts), ["tree", "shard"], "left")  # at most a row for each leaf
+        .withColumn("parts", F.coalesce("parts", F.lit(1)))
+        .withColumn("own", F.pmod(F.xxhash64("fingerprint"), F.col("parts")).cast("int"))
+        .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
     )
-    asked = F.col("piece") == F.col("own")
+    same = F.col("own") == F.col("other")
+    looked_up = _cell("other", "own", F.col("stored") & same, F.lit(True))
+    kept = _cell("own", "other", F.lit(True), F.lit(False))
+    cells = F.when(F.col("stored") & ~same, F.array(looked_up, kept)).otherwise(F.array(looked_up))
     return (
-        dealt.select("tree", "shard", "piece", "stored", asked.alias("asked"), "fingerprint")
-        .groupBy("tree", "shard", "piece")
-        .applyInArrow(lambda shard: _compare(shard, max_distance), "a long, b long")
+        dealt.select("tree", "shard", "fingerprint", F.inline(cells))
+        .groupBy("tree", "shard", "among", "part")
+        .applyInArrow(lambda cell: _compare(cell, max_distance), "a long, b long")
     )
 
 
-def _grow(distinct: DataFrame, trees: int, levels: int) -> list[tuple[int, list[tuple[int, int]]]]:
-    """For each tree the mask of its bits, and its levels' vantage points with the median distance from them."""
+def _cell(among: str, part: str, stored: Column, asked: Column) -> Column:
+    return F.struct(F.col(among).alias("among"), F.col(part).alias("part"), stored.alias("stored"), asked.alias("asked"))
+
+
+@dataclass
+class _Tree:
+    """A vantage-point tree over the bits of `mask`, as arrays by node; a leaf is its own child."""
+
+    mask: np.uint64
+    reach: bool  # whether close fingerprints may differ in one of these bits
+    points: np.ndarray
+    cuts: np.ndarray  # the largest distance from the point on the near side
+    near: np.ndarray
+    far: np.ndarray
+
+
+def _grow(distinct: DataFrame, trees: int) -> list[_Tree]:
+    """Trees over equal parts of the bits, learned from an even sample of at most about SAMPLE fingerprints."""
+    every = max(SHARD_SIZE // _PER_LEAF, distinct.count() // SAMPLE)
+    sample = distinct.where(F.pmod(F.xxhash64("fingerprint"), F.lit(every)) == 0).toPandas()["fingerprint"]
+    prints = np.sort(sample.to_numpy(np.int64)).view(np.uint64)
     bounds = [64 * t // trees for t in range(trees + 1)]
-    masks = [(1 << high) - (1 << low) for low, high in zip(bounds, bounds[1:], strict=False)]
-    points = [
-        [xxh64_intdigest(f"{tree} {level}".encode(), HASH_SEED) & mask for level in range(levels)]
-        for tree, mask in enumerate(masks)
-    ]
-    if not levels:
-        return [(mask, []) for mask in masks]
-    away = [
-        F.bit_count(F.col("fingerprint").bitwiseXOR(F.lit(_signed(p))).bitwiseAND(F.lit(_signed(mask))))
-        for mask, own in zip(masks, points, strict=True)
-        for p in own
-    ]
-    medians = iter(distinct.agg(*(F.percentile_approx(d, 0.5) for d in away)).first())
-    return [(mask, [(p, next(medians)) for p in own]) for mask, own in zip(masks, points, strict=True)]
-
-
-def _signed(bits: int) -> int:
-    return bits - (1 << 64) if bits >> 63 else bits
-
-
-def _route(
-    batches: Iterator[pa.RecordBatch], forest: list[tuple[int, list[tuple[int, int]]]], radius: int
-) -> Iterator[pa.RecordBatch]:
+    masks = [np.uint64((1 << high) - (1 << low)) for low, high in zip(bounds, bounds[1:], strict=False)]
+    return [_plant(prints & mask, mask, reach=not tree) for tree, mask in enumerate(masks)]
+
+
+def _plant(prints: np.ndarray, mask: np.uint64, reach: bool) -> _Tree:
+    nodes, open_nodes = [(0, 64, 0, 0)], [(0, prints)]
+    while open_nodes:
+        node, own = open_nodes.pop()
+        split = _split(own) if len(own) > _PER_LEAF else None
+        if split:
+            point, cut = split
+            near = np.bitwise_count(own ^ point) <= cut
+            child = len(nodes)
+            nodes[node] = (int(point), cut, child, child + 1)
+            nodes += [(0, 64, child, child), (0, 64, child + 1, child + 1)]
+            open_nodes += [(child, own[near]), (child + 1, own[~near])]
+    points, *others = zip(*nodes, strict=True)
+    return _Tree(mask, reach, np.array(points, np.uint64), *(np.array(o, np.int32) for o in others))
+
+
+def _split(own: np.ndarray) -> tuple[np.uint64, int] | None:
+    """Of a few vantage points the one whose median distance halves the fingerprints best; None if all are equal."""
+    best, halves = len(own) / 2, None
+    for point in own[:: -(-len(own) // 8)]:
+        within = np.cumsum(np.bincount(np.bitwise_count(own ^ point)))
+        cut = int(np.abs(within - len(own) / 2).argmin())
+        if abs(within[cut] - len(own) / 2) < best:
+            best, halves = abs(within[cut] - len(own) / 2), (point, cut)
+    return halves
+
+
+def _route(batches: Iterator[pa.RecordBatch], forest: list[_Tree]) -> Iterator[pa.RecordBatch]:
     """Each fingerprint's own shard in every tree, and the lower-numbered ones that may hold a close one.
 
     A pair in different shards is found once, as the one in the higher shard looks into the lower one.
     """
-    names = ["tree", "shard", "stored", "fingerprint"]
     for batch in batches:
         prints = batch["fingerprint"].to_numpy(zero_copy_only=False).view(np.uint64)
-        for tree, (mask, levels) in enumerate(forest):
-            home = np.zeros(len(prints), np.int64)
-            row, shard = np.arange(len(prints)), home
-            for point, median in levels:
-                away = np.bitwise_count((prints ^ np.uint64(point)) & np.uint64(mask)).astype(np.int64)
-                home = 2 * home + (away > median)
-                near, far = away[row] - radius <= median, away[row] + radius > median
-                row, shard = np.concatenate([row[near], row[far]]), np.concatenate([2 * shard[near], 2 * shard[far] + 1])
-                possible = shard <= home[row]
-                row, shard = row[possible], shard[possible]
-            columns = [np.full(len(row), tree, np.int32), shard, shard == home[row], prints[row].view(np.int64)]
-            yield pa.record_batch([pa.array(c) for c in columns], names)
-
-
-def _compare(shard: pa.Table, max_distance: int) -> pa.Table:
-    """Links from each fingerprint of a group in this shard to the group's smallest."""
-    column = {n: shard[n].to_numpy() for n in ("fingerprint", "stored", "asked")}
+        for number, tree in enumerate(forest):
+            row, shard, stored = _descend(prints, tree)
+            home = np.zeros(len(prints), np.int32)
+            home[row[stored]] = shard[stored]
+            lower = shard <= home[row]
+            columns = [np.full(lower.sum(), number, np.int32), shard[lower], stored[lower], prints[row[lower]].view(np.int64)]
+            yield pa.record_batch([pa.array(c) for c in columns], ["tree", "shard", "stored", "fingerprint"])
+
+
+def _descend(prints: np.ndarray, tree: _Tree) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """(row, leaf, whether it is the fingerprint's own) for all leaves within reach.
+
+    One changed bit moves a fingerprint by one towards a vantage point or away from it. `flips` are the bits whose
+    change leads to a node; a branch that neither they nor the unchanged fingerprint lead to is pruned.
+    """
+    row, node = np.arange(len(prints)), np.zeros(len(prints), np.int32)
+    flips, own = np.full(len(prints), tree.mask if tree.reach else 0, np.uint64), np.ones(len(prints), bool)
+    done = []
+    while len(row):
+        leaf = tree.near[node] == node
+        done.append((row[leaf], node[leaf], own[leaf]))
+        row, node, flips, own = (x[~leaf] for x in (row, node, flips, own))
+        differ = (prints[row] ^ tree.points[node]) & tree.mask
+        away, cut = np.bitwise_count(differ).astype(np.int32), tree.cuts[node]
+        to_near = np.where(away - 1 <= cut, differ, 0) | np.where(away + 1 <= cut, ~differ, 0)
+        flips = np.concatenate([flips & to_near, flips & ~to_near])
+        own = np.concatenate([own & (away <= cut), own & (away > cut)])
+        row, node = np.tile(row, 2), np.concatenate([tree.near[node], tree.far[node]])
+        led = own | (flips != 0)
+        row, node, flips, own = (x[led] for x in (row, node, flips, own))
+    return tuple(np.concatenate(x) for x in zip(*done, strict=True)) if done else (row, node, own)
+
+
+def _compare(cell: pa.Table, max_distance: int) -> pa.Table:
+    """Links from each fingerprint of a group in this cell to the group's smallest."""
+    column = {n: cell[n].to_numpy() for n in ("fingerprint", "stored", "asked")}
     nodes, at = np.unique(column["fingerprint"], return_inverse=True)
     stored = np.unique(at[column["stored"]])
     asked = np.unique(at[column["asked"]])
