@@ -1,15 +1,17 @@
 """Shards of near equal bytes by a k-d tree over document metadata, in Spark's own expressions.
 
 All documents start in one node. Each level splits every node at its weighted median along its widest dimension, among
-language, source and length, so a shard holds documents that are alike. A dimension has at most 1,024 codes, and
-documents with the median's own code are divided by a hash, so a source with a third of all bytes is split as evenly
-as any other. Only histograms are moved to find a median: at most 1,024 rows for each node and dimension. The cuts, one
-row for each node, go to every executor; rows meet them there and are never gathered by node.
+language, source and length, so a shard holds documents that are alike. The width is what a node has left of the whole
+table's range: of the number of languages or sources, or of the logarithm of the length. A dimension has at most 1,024
+codes, and documents with the median's own code are divided by a hash, so a source with a third of all bytes is split as
+evenly as any other. Only histograms are moved to find a median: at most 1,024 rows for each node and dimension. The
+cuts, one row for each node, go to every executor; rows meet them there and are never gathered by node.
 """
 
 from __future__ import annotations
 
 import math
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -19,6 +21,7 @@ from supplylens.session import ensure_checkpoint_dir
 
 CODES = 1024
 _TIES = 4096
+_LENGTH = 2  # the place of the length among the codes
 
 
 def _codes(size: Column) -> Column:
@@ -55,25 +58,33 @@ def shard_documents(docs: DataFrame, levels: int) -> DataFrame:
         .withColumn("shard", F.lit(0))
         .checkpoint()
     )
-    for _ in range(levels):
-        cuts = _cuts(rows).checkpoint()
+    ranges = [r["range"] for r in _by_code(rows).groupBy("dim").agg(_range().alias("range")).orderBy("dim").collect()]
+    for _ in range(levels if ranges else 0):
+        cuts = _cuts(rows, ranges).checkpoint()
         right = F.struct(F.col("codes")[F.col("dim")], F.col("tie")) > F.struct("code", "last_tie")
         rows = rows.join(F.broadcast(cuts), "shard").withColumn("shard", 2 * F.col("shard") + right.cast("int")).drop(*cuts.columns[1:])
     return _with_slots(rows).select("doc_id", "size", "text_crc32", "shard", "slot")
 
 
-def _cuts(rows: DataFrame) -> DataFrame:
+def _by_code(rows: DataFrame) -> DataFrame:
+    codes = rows.select("shard", "size", F.posexplode("codes").alias("dim", "code"))
+    return codes.groupBy("shard", "dim", "code").agg(F.sum("size").alias("bytes"))
+
+
+def _range(over: Callable[[Column], Column] = lambda figure: figure) -> Column:
+    """How far codes of a length are apart, or how many further codes of a name there are."""
+    lengths = over(F.max("code")) - over(F.min("code"))
+    return F.when(over(F.max("dim")) == _LENGTH, lengths).otherwise(over(F.count("code")) - 1)
+
+
+def _cuts(rows: DataFrame, ranges: list[int]) -> DataFrame:
     """For each shard the dimension to split, the code at its weighted median, and the last tie left of the cut."""
-    bytes_by_code = (
-        rows.select("shard", "size", F.posexplode("codes").alias("dim", "code"))
-        .groupBy("shard", "dim", "code")
-        .agg(F.sum("size").alias("bytes"))
-    )
     whole = Window.partitionBy("shard", "dim")
     medians = (
-        bytes_by_code.withColumn("sum", F.sum("bytes").over(whole.orderBy("code")))
+        _by_code(rows)
+        .withColumn("sum", F.sum("bytes").over(whole.orderBy("code")))
         .withColumn("half", F.sum("bytes").over(whole) / 2)
-        .withColumn("width", F.max("code").over(whole) - F.min("code").over(whole))
+        .withColumn("width", _range(lambda figure: figure.over(whole)) / F.array(*(F.lit(max(1, r)) for r in ranges))[F.col("dim")])
         .where("sum >= half and sum - bytes < half")
         .withColumn("before", F.col("sum") - F.col("bytes"))
         .groupBy("shard")

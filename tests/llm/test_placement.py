@@ -77,6 +77,19 @@ def test_shards_are_even_and_numbered(spark):
     assert shard_documents(docs.where("false"), 3).count() == 0
 
 
+def test_nodes_are_split_where_they_are_widest(spark):
+    """Languages are divided first; what is left of them is then less than the whole range of lengths."""
+    langs = ["de", "en", "es", "fr"]
+    rows = [(i, "a" * (1 << i % 9), langs[i // 9 % 4], "one", None, 1, "") for i in range(3600)]
+    by = defaultdict(list)
+    for p in shard_documents(spark.createDataFrame(rows, SCHEMA), 2).collect():
+        by[p.shard].append(p)
+    spoken = {shard: {rows[p.doc_id][2] for p in own} for shard, own in by.items()}
+    assert spoken[0] == spoken[1] and spoken[2] == spoken[3] and len(spoken[0] | spoken[2]) == 4
+    for short, long in ((0, 1), (2, 3)):
+        assert max(p.size for p in by[short]) <= min(p.size for p in by[long])
+
+
 def test_url_lists_as_of_fetch_day(spark):
     """Made-up hosts: a block that is withdrawn, a parent domain, a clash on one day, and rows without a host or day."""
     day = lambda d: date(2025, 1, d)
