@@ -1,13 +1,17 @@
 """Log probabilities of texts under a hashed maximum-entropy model with a class-factored softmax.
 
-The probability of a token is that of its class, given the tokens before it, times that of the token within its class.
-Classes are word endings, so they tell languages and inflections apart. The class comes from a softmax over hashed
-features: the previous token, the one or two before it with a gap (skips), and the last two together. Within a class a
-token has its smoothed share of the training tokens.
-
-The weights are trained in rounds. In each round every task runs gradient steps over its part of a share of the
-training documents, starting from the common weights, and the results are averaged by their numbers of tokens. Token
-counts come from the whole training set through `exchange`, as no table of all tokens would fit in a task.
+The probability of a token is that of its class, given the tokens before it, times that of the token within its class,
+given the previous token. Classes are word endings, so they tell languages and inflections apart.
+
+The class comes from a softmax over hashed features: the previous token, the one or two before it with a gap (skips), and
+the last two together. Its table has one size. The weights are trained in rounds. In each round every task runs gradient
+steps over its part of a share of the training documents, starting from the common weights, and the results are averaged
+by their numbers of tokens.
+
+Within a class there is a feature for every pair of neighbouring tokens of the training texts, on top of the token's
+smoothed share, so these features grow with the corpus. They and the token counts are kept in shards and fetched for each
+chunk of documents through `exchange`. The features of one context and class only depend on each other, so the shard that
+has them fits them by itself.
 """
 
 from __future__ import annotations
@@ -23,12 +27,15 @@ from xxhash import xxh3_64_intdigest
 
 from supplylens.llm.exchange import Answers, ask, chunked, conclude, shard_count
 
-CLASSES = 64
+CLASSES = 32
 FEATURES = 1 << 14
 SMOOTHING = 0.1
 _END = np.uint64(0x5851F42D4C957F2D)  # the key of the token that ends every text
 _STEP = 8192  # tokens in one gradient step
 _SLICES = 16  # parts in which weights are added up
+DISCOUNT = 0.75  # what the prior on a pair's weight takes off its count
+_WITHIN = np.uint64((1 << 24) - 1)  # bits of a pair's key that name the token; the others name its context and class
+_SHARE_STEPS, _LIFT_STEPS = 1024, 512  # steps for each doubling in which shares and lifts are sent
 
 _SCORES = StructType(
     [StructField(n, LongType()) for n in ("n_tokens", "n_known", "train_tokens")]
@@ -64,6 +71,51 @@ class _Tokens:
         mixed = [b * s for b, s in zip([*before, before[0] ^ (before[1] * np.uint64(3))], seeds, strict=True)]
         return np.stack([(m >> np.uint64(40)).astype(np.int64) % (FEATURES - 1) + 1 for m in mixed], 1)
 
+    def pairs(self) -> np.ndarray:
+        """A key for each token with the one before it. Pairs of one context and class are neighbours in order."""
+        before = np.concatenate([self.keys[:1], self.keys[:-1]])
+        before[self.starts] = 1
+        context = before * np.uint64(0x9FB21C651E98DF25) ^ (self.classes + 1).astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15)
+        return context & ~_WITHIN | self.keys >> np.uint64(40)
+
+
+def fit_pairs(contexts: np.ndarray, counts: np.ndarray, shares: np.ndarray) -> np.ndarray:
+    """By how much each pair's context raises or lowers its token's share within the class, as a base-2 logarithm.
+
+    `contexts` are in order. A pair has a weight of zero or more, with an exponential prior: at the optimum a pair with a
+    weight is expected DISCOUNT times less than it was counted, and one without a weight at least that often. Each step
+    solves for the sum over the class that makes the weighted pairs so, then finds anew which pairs have a weight.
+    """
+    starts = np.flatnonzero(np.append(True, contexts[1:] != contexts[:-1]))
+    sizes = np.diff(np.append(starts, len(contexts)))
+    total = lambda x: np.repeat(np.add.reduceat(x, starts), sizes)
+    target = np.maximum(counts - DISCOUNT, 0) / np.maximum(total(counts), 1)
+    weighted = target > 0
+    for _ in range(6):
+        rest = np.maximum(1 - total(shares * weighted), 1e-9)
+        norm = rest / (1 - total(target * weighted))
+        weighted = target * norm > shares
+    raised = np.where(weighted, target * norm / shares, 1.0)
+    return np.log2(raised / np.maximum(1 + total(shares * (raised - 1)), 1e-9))
+
+
+def _weigh(bodies: list[bytes]) -> list[bytes]:
+    """For each body of pair keys, counts and shares, how much each pair's context raises its token's share."""
+    sizes = [len(b) // 14 for b in bodies]
+    read = lambda kind, at: np.concatenate([np.frombuffer(b, kind, n, at * n) for b, n in zip(bodies, sizes, strict=True)])
+    keys = read(np.uint64, 0)
+    if not len(keys):
+        return bodies
+    order = np.argsort(keys)
+    first = np.append(True, np.diff(keys[order]) != 0)
+    starts = np.flatnonzero(first)
+    counts = np.add.reduceat(read(np.uint32, 8)[order], starts, dtype=np.float64)
+    shares = np.exp2(np.minimum.reduceat(read(np.uint16, 12)[order], starts) / -_SHARE_STEPS)
+    lifts = np.rint(_LIFT_STEPS * fit_pairs(keys[order][starts] & ~_WITHIN, counts, shares)).astype(np.int16)
+    replies = np.empty(len(keys), np.int16)
+    replies[order] = lifts[np.cumsum(first) - 1]
+    return [r.tobytes() for r in np.split(replies, np.cumsum(sizes)[:-1])]
+
 
 def _class_odds(weights: np.ndarray, rows: np.ndarray) -> np.ndarray:
     """Probabilities of all classes for each token."""
@@ -144,16 +196,19 @@ def score_texts(docs: DataFrame, learns: Column, rounds: int = 2) -> DataFrame:
     weights = spark.sparkContext.broadcast(train_classes(marked.where("_learns"), rounds))
     chunks = chunked(marked)
 
-    def distinct(documents: pa.StructArray) -> tuple[_Tokens, np.ndarray, np.ndarray, list[int]]:
-        tokens = _Tokens(documents.field("text").to_pylist())
-        keys, own = np.unique(tokens.keys, return_inverse=True)
-        cuts = np.searchsorted(keys, np.array([(s << 64) // shards for s in range(shards)], np.uint64))
-        return tokens, keys, own, [*cuts.tolist(), len(keys)]
+    def distinct(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray, list[int]]:
+        keys, own = np.unique(keys, return_inverse=True)
+        bounds = np.array([(s << 64) // shards for s in range(shards)], np.uint64) & ~_WITHIN
+        return keys, own, [*np.searchsorted(keys, bounds).tolist(), len(keys)]
+
+    def learned(documents: pa.StructArray, tokens: _Tokens, own: np.ndarray, size: int) -> np.ndarray:
+        teach = np.repeat(documents.field("_learns").to_numpy(zero_copy_only=False), tokens.sizes)
+        return np.bincount(own[teach], minlength=size).astype(np.uint32)
 
     def count(documents: pa.StructArray, _: Answers) -> Iterator[tuple[int, bytes]]:
-        tokens, keys, own, cuts = distinct(documents)
-        learned = np.repeat(documents.field("_learns").to_numpy(zero_copy_only=False), tokens.sizes)
-        counts = np.bincount(own[learned], minlength=len(keys)).astype(np.uint32)
+        tokens = _Tokens(documents.field("text").to_pylist())
+        keys, own, cuts = distinct(tokens.keys)
+        counts = learned(documents, tokens, own, len(keys))
         classes = np.zeros(len(keys), np.uint8)
         classes[own] = tokens.classes
         for shard, (low, high) in enumerate(zip(cuts, cuts[1:], strict=False)):
@@ -171,14 +226,30 @@ def score_texts(docs: DataFrame, learns: Column, rounds: int = 2) -> DataFrame:
         head = np.concatenate(sums).tobytes()
         return [head + counts[own].tobytes() for own in np.split(at, np.cumsum(sizes)[:-1])]
 
-    def score(documents: pa.StructArray, answers: Answers) -> list:
-        tokens, _, own, _ = distinct(documents)
+    def shares(tokens: _Tokens, answers: Answers) -> tuple[np.ndarray, np.ndarray, np.ndarray, int]:
+        """Each token's count, smoothed share of all tokens and of its class, and the number of training tokens."""
         replies = [np.frombuffer(answers[1, s], np.int64) for s in range(shards)]
         in_class, kinds = sum(r[: 2 * CLASSES] for r in replies).reshape(2, CLASSES)
-        seen = np.concatenate([r[2 * CLASSES :] for r in replies])[own]
+        seen = np.concatenate([r[2 * CLASSES :] for r in replies])[distinct(tokens.keys)[1]]
         trained = int(in_class.sum())
-        base = np.log10((seen + SMOOTHING) / (trained + SMOOTHING * (kinds.sum() + 1)))
-        within = np.log10((seen + SMOOTHING) / (in_class + SMOOTHING * (kinds + 1))[tokens.classes])
+        base = (seen + SMOOTHING) / (trained + SMOOTHING * (kinds.sum() + 1))
+        return seen, base, (seen + SMOOTHING) / (in_class + SMOOTHING * (kinds + 1))[tokens.classes], trained
+
+    def count_pairs(documents: pa.StructArray, answers: Answers) -> Iterator[tuple[int, bytes]]:
+        tokens = _Tokens(documents.field("text").to_pylist())
+        keys, own, cuts = distinct(tokens.pairs())
+        counts = learned(documents, tokens, own, len(keys))
+        within = np.zeros(len(keys), np.uint16)
+        within[own] = np.rint(-_SHARE_STEPS * np.log2(shares(tokens, answers)[2]))
+        for shard, (low, high) in enumerate(zip(cuts, cuts[1:], strict=False)):
+            yield shard, keys[low:high].tobytes() + counts[low:high].tobytes() + within[low:high].tobytes()
+
+    def score(documents: pa.StructArray, answers: Answers) -> list:
+        tokens = _Tokens(documents.field("text").to_pylist())
+        seen, base, within, trained = shares(tokens, answers)
+        base, within = np.log10(base), np.log10(within)
+        lifts = np.concatenate([np.frombuffer(answers[2, s], np.int16) for s in range(shards)])
+        within += lifts[distinct(tokens.pairs())[1]] * (np.log10(2) / _LIFT_STEPS)
         chosen = np.zeros(len(tokens.keys))
         for start in range(0, len(chosen), 1 << 14):
             odds = _class_odds(weights.value, tokens.features(start, 1 << 14))
@@ -188,4 +259,5 @@ def score_texts(docs: DataFrame, learns: Column, rounds: int = 2) -> DataFrame:
         known = by_text((seen > 0).astype(np.int64))
         return [tokens.sizes, known, np.full(len(known), trained), by_text(base), by_text(within + chosen)]
 
-    return conclude(chunks, ask(chunks, 1, count, total), score, _SCORES).drop("_learns")
+    counted = ask(chunks, 1, count, total)
+    return conclude(chunks, counted.union(ask(chunks, 2, count_pairs, _weigh, counted)), score, _SCORES).drop("_learns")

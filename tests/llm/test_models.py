@@ -11,7 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from supplylens.llm import queries
-from supplylens.llm.entropy_model import score_texts
+from supplylens.llm.entropy_model import DISCOUNT, fit_pairs, score_texts
 from supplylens.llm.languages import identify_languages, learn_languages
 from supplylens.llm.perplexity import BITS, ORDER, PLAIN, SYMBOLS, classify_quality, count_runs, kneser_ney
 from supplylens.llm.quality_rules import score_quality
@@ -141,3 +141,35 @@ def test_log_probabilities(spark, sf01):
     assert all(r.train_tokens == total and abs(r.base_score - base[r.doc_id]) < 1e-6 * -base[r.doc_id] for r in found)
     assert sum(r.score for r in found if r.held_out) > sum(r.base_score for r in found if r.held_out)
     assert score_texts(docs.where("false"), F.lit(True)).count() == 0
+
+
+def test_pair_weights_are_optimal():
+    """Within every context, probabilities add up to one and meet the conditions of the discounted maximum."""
+    rng = np.random.default_rng(4)
+    contexts = np.sort(rng.integers(0, 400, 3000))
+    counts = rng.geometric(0.4, 3000) - 1.0
+    shares = rng.dirichlet(np.full(60, 0.3), 3000)[:, 0] / 20 + 1e-9
+    chance = shares * np.exp2(fit_pairs(contexts, counts, shares))
+    for context in set(contexts.tolist()):
+        own = contexts == context
+        n, p, share = counts[own], chance[own], shares[own]
+        norms = share / p  # the sum over the class, where a pair has no weight
+        rest = (1 - share.sum()) / norms.max()
+        assert abs(p.sum() + rest - 1) < 1e-6 or (n > 0).all()
+        assert (p * n.sum() >= n - DISCOUNT - 1e-6).all()
+        raised = p > share / norms.max() * (1 + 1e-9)
+        assert np.allclose(p[raised] * n.sum(), n[raised] - DISCOUNT)
+
+
+def test_neighbours_raise_the_score(spark):
+    """The same known words score higher in an order that was learned, also when thousands of pairs are."""
+    rng = np.random.default_rng(8)
+    ring = rng.permutation(3000)
+    walk = lambda at, n: np.take(ring, range(at, at + n), mode="wrap")
+    learned = [(i, " ".join(f"w{w}" for w in walk(int(rng.integers(3000)), 60))) for i in range(1500)]
+    words = [walk(int(rng.integers(3000)), 60) for _ in range(20)]
+    asked = [(-1 - i, " ".join(f"w{w}" for w in own)) for i, own in enumerate(words)]
+    mixed = [(-101 - i, " ".join(f"w{w}" for w in rng.permutation(own))) for i, own in enumerate(words)]
+    docs = spark.createDataFrame([*learned, *asked, *mixed], "doc_id long, text string")
+    score = {r.doc_id: r.score for r in score_texts(docs, F.col("doc_id") >= 0).collect()}
+    assert all(score[-1 - i] > score[-101 - i] + 60 for i in range(20))
