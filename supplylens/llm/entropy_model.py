@@ -79,6 +79,24 @@ class _Tokens:
         return context & ~_WITHIN | self.keys >> np.uint64(40)
 
 
+def _pack(keys: np.ndarray, *figures: np.ndarray) -> bytes:
+    """Keys in order, as steps from one to the next, and their figures; equal bytes lie together, so they compress well."""
+    columns = (np.diff(keys, prepend=np.uint64(0)), *figures)
+    return b"".join(c.view(np.uint8).reshape(len(c), c.itemsize).T.tobytes() for c in columns)
+
+
+def _unpack(bodies: list[bytes], *kinds: type) -> tuple[list[int], list[np.ndarray]]:
+    """The number of keys in each body, then all keys and figures; `kinds` are the types of the figures."""
+    widths = [np.dtype(k).itemsize for k in (np.uint64, *kinds)]
+    sizes, columns = [len(b) // sum(widths) for b in bodies], []
+    for number, kind in enumerate((np.uint64, *kinds)):
+        width, before = widths[number], sum(widths[:number])
+        planes = [np.frombuffer(b, np.uint8, width * n, before * n).reshape(width, n) for b, n in zip(bodies, sizes, strict=True)]
+        parts = [np.ascontiguousarray(p.T).view(kind).ravel() for p in planes]
+        columns.append(np.concatenate(parts if number else [np.cumsum(p, dtype=np.uint64) for p in parts]))
+    return sizes, columns
+
+
 def fit_pairs(contexts: np.ndarray, counts: np.ndarray, shares: np.ndarray) -> np.ndarray:
     """By how much each pair's context raises or lowers its token's share within the class, as a base-2 logarithm.
 
@@ -101,16 +119,14 @@ def fit_pairs(contexts: np.ndarray, counts: np.ndarray, shares: np.ndarray) -> n
 
 def _weigh(bodies: list[bytes]) -> list[bytes]:
     """For each body of pair keys, counts and shares, how much each pair's context raises its token's share."""
-    sizes = [len(b) // 14 for b in bodies]
-    read = lambda kind, at: np.concatenate([np.frombuffer(b, kind, n, at * n) for b, n in zip(bodies, sizes, strict=True)])
-    keys = read(np.uint64, 0)
+    sizes, (keys, counts, shares) = _unpack(bodies, np.uint32, np.uint16)
     if not len(keys):
         return bodies
     order = np.argsort(keys)
     first = np.append(True, np.diff(keys[order]) != 0)
     starts = np.flatnonzero(first)
-    counts = np.add.reduceat(read(np.uint32, 8)[order], starts, dtype=np.float64)
-    shares = np.exp2(np.minimum.reduceat(read(np.uint16, 12)[order], starts) / -_SHARE_STEPS)
+    counts = np.add.reduceat(counts[order], starts, dtype=np.float64)
+    shares = np.exp2(np.minimum.reduceat(shares[order], starts) / -_SHARE_STEPS)
     lifts = np.rint(_LIFT_STEPS * fit_pairs(keys[order][starts] & ~_WITHIN, counts, shares)).astype(np.int16)
     replies = np.empty(len(keys), np.int16)
     replies[order] = lifts[np.cumsum(first) - 1]
@@ -212,16 +228,15 @@ def score_texts(docs: DataFrame, learns: Column, rounds: int = 2) -> DataFrame:
         classes = np.zeros(len(keys), np.uint8)
         classes[own] = tokens.classes
         for shard, (low, high) in enumerate(zip(cuts, cuts[1:], strict=False)):
-            yield shard, keys[low:high].tobytes() + counts[low:high].tobytes() + classes[low:high].tobytes()
+            yield shard, _pack(keys[low:high], counts[low:high], classes[low:high])
 
     def total(bodies: list[bytes]) -> list[bytes]:
         """For each body the counts of its tokens, after the tokens and distinct tokens of each class in this shard."""
-        sizes = [len(b) // 13 for b in bodies]
-        read = lambda kind, at: np.concatenate([np.frombuffer(b, kind, n, at * n) for b, n in zip(bodies, sizes, strict=True)])
-        keys, at = np.unique(read(np.uint64, 0), return_inverse=True)
-        counts = np.bincount(at, read(np.uint32, 8), len(keys)).astype(np.int64)
+        sizes, (asked, learned, endings) = _unpack(bodies, np.uint32, np.uint8)
+        keys, at = np.unique(asked, return_inverse=True)
+        counts = np.bincount(at, learned, len(keys)).astype(np.int64)
         classes = np.zeros(len(keys), np.int64)
-        classes[at] = read(np.uint8, 12)
+        classes[at] = endings
         sums = [np.bincount(classes, w, CLASSES).astype(np.int64) for w in (counts, counts > 0)]
         head = np.concatenate(sums).tobytes()
         return [head + counts[own].tobytes() for own in np.split(at, np.cumsum(sizes)[:-1])]
@@ -242,7 +257,7 @@ def score_texts(docs: DataFrame, learns: Column, rounds: int = 2) -> DataFrame:
         within = np.zeros(len(keys), np.uint16)
         within[own] = np.rint(-_SHARE_STEPS * np.log2(shares(tokens, answers)[2]))
         for shard, (low, high) in enumerate(zip(cuts, cuts[1:], strict=False)):
-            yield shard, keys[low:high].tobytes() + counts[low:high].tobytes() + within[low:high].tobytes()
+            yield shard, _pack(keys[low:high], counts[low:high], within[low:high])
 
     def score(documents: pa.StructArray, answers: Answers) -> list:
         tokens = _Tokens(documents.field("text").to_pylist())
