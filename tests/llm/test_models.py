@@ -110,6 +110,15 @@ def test_limits_cover_all_trusted_documents_that_did_not_teach(spark):
     assert found.select("lang", "limit").distinct().count() == 2
 
 
+def test_all_trusted_documents_teach_or_judge(spark):
+    """The words of one tenth of 60,000 trusted documents, those whose ids have the largest hashes, are as well known as others."""
+    last = F.xxhash64("doc_id") > int(0.8 * 2**63)
+    docs = spark.range(60_000).select(F.col("id").alias("doc_id"), F.lit("en").alias("lang"))
+    docs = docs.withColumn("text", F.when(last, "ghé gjü").otherwise("the cat"))
+    found = classify_quality(docs, docs).where(last).agg(F.count("*").alias("n"), F.max("perplexity").alias("worst")).first()
+    assert found.n > 5000 and found.worst < 3
+
+
 def test_languages_of_held_out_documents(spark, sf01):
     truth = queries.documents(spark, sf01).select("doc_id", "lang")
     found = queries.predicted_language(spark, sf01).where("held_out").join(truth, "doc_id")
