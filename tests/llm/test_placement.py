@@ -3,14 +3,16 @@
 from __future__ import annotations
 
 import os
+import random
 import zlib
 from collections import defaultdict
 from datetime import date
 
 import numpy as np
+import pyarrow as pa
 from tokenizers import Tokenizer
 
-from supplylens.llm.packing import pack_documents
+from supplylens.llm.packing import SegmentTokenizer, pack_documents
 from supplylens.llm.shards import levels_for, shard_documents
 from supplylens.llm.url_lists import filter_captures
 from tests.llm.rows import SCHEMA, documents
@@ -40,6 +42,18 @@ def test_packing_round_trip(spark):
     assert sum(p.length for p in pieces) > 0.98 * full
 
 
+def test_segments_give_the_ids_of_whole_texts():
+    # Made up for the test: words, signs and white space of one to three bytes in any order.
+    rng = random.Random(1)
+    parts = [*"   \n\t\x1c\x85\xa0\u1680\u2003\u2028\u3000", "a", "\u00e0", "\u4e2d", "\u3042", "'s", ".", "<|endoftext|>", "\U0001f642"]
+    texts = ["".join(rng.choices(parts, k=rng.randint(0, 12))) for _ in range(5000)]
+    tokenizer = SegmentTokenizer(Tokenizer.from_file(FILE).to_str())
+    found = tokenizer.encode(pa.array([None, "cut off", *texts]).slice(2))
+    plain = tokenizer.tokenizer.encode_batch(texts, add_special_tokens=False)
+    assert [np.frombuffer(ids, "<u4").tolist() for ids in found] == [e.ids for e in plain]
+    assert tokenizer.encode(pa.array([None, ""], pa.string())) == [b"", b""]
+
+
 def test_most_documents_stay_whole(spark):
     rng = np.random.default_rng(1)
     texts = [(i, " a" * int(n)) for i, n in enumerate(np.minimum(rng.lognormal(5.5, 1, 3000), 5000))]
