@@ -54,6 +54,17 @@ def test_segments_give_the_ids_of_whole_texts():
     assert tokenizer.encode(pa.array([None, ""], pa.string())) == [b"", b""]
 
 
+def test_tokenizer_remembers_only_short_segments_that_come_again():
+    tokenizer = SegmentTokenizer(Tokenizer.from_file(FILE).to_str())
+    long = "ab" * 500
+    texts = [" ".join(["the", *(f"x{i}y{j}" for j in range(100)), long, "the", "end"]) for i in range(300)]
+    for _ in range(2):
+        found = tokenizer.encode(pa.array(texts))
+        assert set(tokenizer.known) == {"the", " the", " end"}
+    plain = tokenizer.tokenizer.encode_batch(texts, add_special_tokens=False)
+    assert [np.frombuffer(ids, "<u4").tolist() for ids in found] == [e.ids for e in plain]
+
+
 def test_most_documents_stay_whole(spark):
     rng = np.random.default_rng(1)
     texts = [(i, " a" * int(n)) for i, n in enumerate(np.minimum(rng.lognormal(5.5, 1, 3000), 5000))]
