@@ -7,10 +7,12 @@ import random
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
+from xxhash import xxh3_64_intdigest
 
-from supplylens.llm import queries
+from supplylens.llm import entropy_model, queries
 from supplylens.llm.entropy_model import DISCOUNT, fit_pairs, score_texts
 from supplylens.llm.languages import identify_languages, learn_languages
 from supplylens.llm.perplexity import BITS, ORDER, PLAIN, SYMBOLS, classify_quality, count_runs, kneser_ney
@@ -152,6 +154,20 @@ def test_log_probabilities(spark, sf01):
     assert score_texts(docs.where("false"), F.lit(True)).count() == 0
 
 
+def test_repeated_words_are_hashed_once(monkeypatch):
+    """Each distinct word is hashed once, and the tokens are those of a plain split."""
+    hashed = []
+    monkeypatch.setattr(entropy_model, "xxh3_64_intdigest", lambda word: hashed.append(word) or xxh3_64_intdigest(word))
+    # Made up for the test: odd white space, a null character and letters outside ASCII.
+    texts = ["The cat the\tCAT", None, "", " \n ", "\x0b the  É\u00a0x\x00 a ", "the"] * 50
+    tokens = entropy_model._Tokens(pa.array(texts))
+    words = [[*(t or "").encode().lower().split(), b""] for t in texts]
+    assert sorted(hashed) == sorted({w for own in words for w in own})
+    assert tokens.sizes.tolist() == [len(own) for own in words]
+    key = lambda word: xxh3_64_intdigest(word) if word else int(entropy_model._END)
+    assert tokens.keys.tolist() == [key(w) for own in words for w in own]
+
+
 def test_pair_weights_are_optimal():
     """Within every context, probabilities add up to one and meet the conditions of the discounted maximum."""
     rng = np.random.default_rng(4)
